@@ -31,6 +31,8 @@ from bidscore.plans import sql_text as S
 from bidscore.sources.tables import read_table
 
 RESULT_COLUMNS = ["test_rows", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1", "auc_hard", "auc"]
+RESULT_DDL = ("test_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, accuracy double, precision double, "
+              "recall double, f1 double, auc_hard double, auc double")
 
 
 def default_models_root(spark: SparkSession) -> str:
@@ -96,7 +98,7 @@ def train_forest_on(requests: DataFrame, params: MD.ForestParams = MD.ForestPara
     finally:
         scored.unpersist()
     log_run(spark, log_path, run_id or new_run_id("rf"), label, params.text(), schema.FEATURE_SLOTS, result)
-    return spark.createDataFrame([Row(model=label, **result.asDict())])
+    return spark.createDataFrame([(label, *[result[k] for k in RESULT_COLUMNS])], "model string, " + RESULT_DDL)
 
 
 def train_forest(spark: SparkSession, tables_dir: str, model_name: str = schema.DEFAULT_MODEL_NAME,
@@ -131,8 +133,8 @@ def train_logistic(spark: SparkSession, tables_dir: str, model_name: str = "logi
     log_run(spark, log_path, new_run_id("lr"), "logistic_regression", params.text(), schema.FEATURE_SLOTS, result)
     intercept = float(MD.classifier(model).intercept)
     return spark.createDataFrame(
-        [Row(model="logistic_regression", test_rows=result["test_rows"], intercept=intercept,
-             **{k: result[k] for k in RESULT_COLUMNS[1:]})]
+        [("logistic_regression", result["test_rows"], intercept, *[result[k] for k in RESULT_COLUMNS[1:]])],
+        "model string, test_rows bigint, intercept double, " + RESULT_DDL.split(", ", 1)[1],
     )
 
 
