@@ -9,6 +9,7 @@ model parameters.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
@@ -35,8 +36,13 @@ RESULT_DDL = ("test_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, acc
               "recall double, f1 double, auc_hard double, auc double")
 
 
-def default_models_root(spark: SparkSession) -> str:
-    return storage.stable_dir(spark, "models")
+def default_models_root(spark: SparkSession, tables_dir: str | None = None) -> str:
+    """The model folder of one training table folder, so models trained on
+    different data never replace each other."""
+    if tables_dir is None:
+        return storage.stable_dir(spark, "models")
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return storage.stable_dir(spark, f"models/{digest}")
 
 
 def labelled_split(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -105,14 +111,15 @@ def train_forest(spark: SparkSession, tables_dir: str, model_name: str = schema.
                  models_root: str | None = None, log_path: str | None = None) -> DataFrame:
     """Train the click forest (entropy, depth 10, 50 trees, 110 bins, seed 42)."""
     return train_forest_on(read_table(spark, tables_dir, "bid_requests"), MD.ForestParams(), model_name,
-                           models_root, log_path)
+                           models_root or default_models_root(spark, tables_dir), log_path)
 
 
 def forest_weighted_fit(spark: SparkSession, tables_dir: str, models_root: str | None = None,
                         log_path: str | None = None) -> DataFrame:
     """Train the click forest with class weights from the training side."""
     return train_forest_on(read_table(spark, tables_dir, "bid_requests"), MD.ForestParams(weighted=True),
-                           "randomForestWeightedModel", models_root, log_path, label="random_forest_weighted")
+                           "randomForestWeightedModel", models_root or default_models_root(spark, tables_dir),
+                           log_path, label="random_forest_weighted")
 
 
 def train_logistic(spark: SparkSession, tables_dir: str, model_name: str = "logisticRegressionModel",
@@ -122,7 +129,7 @@ def train_logistic(spark: SparkSession, tables_dir: str, model_name: str = "logi
     params = MD.LogisticParams()
     train, test = labelled_split(read_table(spark, tables_dir, "bid_requests"))
     model = fit_logistic(train, params)
-    MD.save(model, models_root or default_models_root(spark), model_name)
+    MD.save(model, models_root or default_models_root(spark, tables_dir), model_name)
     scored = score_holdout(model, test, params.threshold)
     try:
         result = evaluate_scored(scored)
