@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidscore import storage
 from bidscore.operators.cumulative import running_totals
 
 COUNT_COLUMNS = ["tp", "fp", "fn", "tn"]
@@ -74,6 +75,38 @@ def score_counts(scored: DataFrame, group: str = "run_id", label: str = "label",
     )
 
 
+def outcome_counts(scored: DataFrame, group: str = "run_id") -> DataFrame:
+    """Rows per (group, label, prediction, probability) over labelled rows,
+    materialised once: every metric of ``evaluate`` derives from this table,
+    so the scored rows are scanned and shuffled a single time."""
+    labelled = scored.where(F.col("label").isNotNull())
+    return storage.materialize(
+        labelled.groupBy(group, F.col("label").cast("int").alias("label"), "prediction", "probability").agg(
+            F.count(F.lit(1)).alias("cnt")
+        )
+    )
+
+
+def _counts_from_outcomes(outcomes: DataFrame, group: str) -> DataFrame:
+    y, p, c = F.col("label"), F.col("prediction"), F.col("cnt")
+    return outcomes.groupBy(group).agg(
+        F.sum(c).alias("n"),
+        F.sum(F.when((y == 1) & (p == 1.0), c).otherwise(0)).alias("tp"),
+        F.sum(F.when((y == 0) & (p == 1.0), c).otherwise(0)).alias("fp"),
+        F.sum(F.when((y == 1) & (p == 0.0), c).otherwise(0)).alias("fn"),
+        F.sum(F.when((y == 0) & (p == 0.0), c).otherwise(0)).alias("tn"),
+    )
+
+
+def _score_counts_from_outcomes(outcomes: DataFrame, group: str) -> DataFrame:
+    y, c = F.col("label"), F.col("cnt")
+    return outcomes.where(F.col("probability").isNotNull()).groupBy(group, "probability").agg(
+        F.sum(F.when(y == 1, c).otherwise(0)).alias("pos"),
+        F.sum(F.when(y == 0, c).otherwise(0)).alias("neg"),
+        F.sum(c).alias("cnt"),
+    )
+
+
 def auc_from_counts(counts: DataFrame, group: str = "run_id", probability: str = "probability",
                     buckets: int = 256) -> DataFrame:
     """Exact ROC area per group: P(click scores higher) + half P(tie), over all
@@ -95,13 +128,15 @@ def auc_from_counts(counts: DataFrame, group: str = "run_id", probability: str =
 
 
 def roc_auc(scored: DataFrame, group: str = "run_id", buckets: int = 256) -> DataFrame:
-    return auc_from_counts(score_counts(scored, group), group, buckets=buckets)
+    counts = storage.materialize(score_counts(scored, group))
+    return auc_from_counts(counts, group, buckets=buckets)
 
 
 def evaluate(scored: DataFrame, group: str = "run_id", buckets: int = 256) -> DataFrame:
     """All hold-out metrics per group: counts, ratios, hard-label and score AUC."""
-    counts = with_count_metrics(confusion_counts(scored, group))
-    auc = roc_auc(scored, group, buckets).select(group, "auc")
+    outcomes = outcome_counts(scored, group)
+    counts = with_count_metrics(_counts_from_outcomes(outcomes, group))
+    auc = auc_from_counts(_score_counts_from_outcomes(outcomes, group), group, buckets=buckets).select(group, "auc")
     return counts.join(auc, group, "left").select(
         group, "n", *COUNT_COLUMNS, *METRIC_COLUMNS, "auc"
     )
@@ -171,7 +206,7 @@ def threshold_sweep(scored: DataFrame, group: str = "run_id", steps: int = 100)
 
 def curve_points(scored: DataFrame, group: str = "run_id", buckets: int = 256) -> DataFrame:
     """ROC and precision-recall points at every distinct probability value."""
-    counts = score_counts(scored, group)
+    counts = storage.materialize(score_counts(scored, group))
     cum = running_totals(counts, group, "probability", ["pos", "neg"], descending=True, buckets=buckets)
     totals = counts.groupBy(group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     j = cum.join(totals, group)
@@ -191,7 +226,7 @@ def lift_by_decile(scored: DataFrame, group: str = "run_id", buckets: int = 256)
     A row's rank is 1 + the rows with strictly higher probability, so ties
     share a rank and a decile.
     """
-    counts = score_counts(scored, group)
+    counts = storage.materialize(score_counts(scored, group))
     cum = running_totals(counts, group, "probability", ["cnt"], descending=True, buckets=buckets)
     totals = counts.groupBy(group).agg(F.sum("pos").alias("P"), F.sum("cnt").alias("n"))
     j = cum.join(totals, group)

@@ -82,7 +82,7 @@ SELECT run_id, 1, 1, tp FROM cnt
 
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unweighted hold-out accuracy per run."""
-    return M.evaluate(_scores(spark, tables_dir)).select("run_id", "n", "accuracy")
+    return M.with_count_metrics(M.confusion_counts(_scores(spark, tables_dir))).select("run_id", "n", "accuracy")
 
 
 ACCURACY_SQL = f"WITH {_DISTINCT}, {_COUNTS}, {_RATIOS} SELECT run_id, n, accuracy FROM met"

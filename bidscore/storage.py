@@ -36,10 +36,11 @@ def stable_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/bidscore/{purpose}"
 
 
-def local_path(path: str) -> str:
-    """Plain filesystem path of a ``file:`` URI, for Python-side file access."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+
+    Used where several branches of one job read the same intermediate table,
+    so the source is scanned and shuffled once instead of once per branch.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
