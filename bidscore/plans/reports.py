@@ -312,3 +312,23 @@ FROM p JOIN t ON list_contains(t.tokens, CAST(p.category_a AS VARCHAR))
               AND list_contains(t.tokens, CAST(p.category_b AS VARCHAR))
 GROUP BY 1, 2
 """
+
+
+def click_rate_by_day_and_exchange(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests, labelled, clicks and click rate per UTC day of event time and
+    exchange code, to watch exchange quality across days (null times left out)."""
+    df = _requests(spark, tables_dir).where(F.col("timestamp").isNotNull())
+    day = F.to_date(F.timestamp_seconds(F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(86400))))
+    g = df.groupBy(day.alias("day"), enc.exchange_code("exchange").alias("exchange")).agg(*click_counts())
+    return g.select("day", "exchange", "requests", "labelled", "clicks", rate().alias("click_rate"))
+
+
+CLICK_RATE_BY_DAY_AND_EXCHANGE_SQL = f"""
+SELECT CAST(make_timestamp(CAST(("timestamp" - (("timestamp" % 86400) + 86400) % 86400) AS BIGINT) * 1000000) AS DATE)
+         AS day,
+       {S.exchange_code()} AS exchange, count(*) AS requests, count(label) AS labelled,
+       count(*) FILTER (WHERE label) AS clicks,
+       CASE WHEN count(label) = 0 THEN NULL
+            ELSE (count(*) FILTER (WHERE label)) / CAST(count(label) AS DOUBLE) END AS click_rate
+FROM bid_requests WHERE "timestamp" IS NOT NULL GROUP BY 1, 2
+"""

@@ -122,3 +122,42 @@ def test_commands_from_json(spark, small_dir):
     assert predicted.count() == ingested.count()
     with pytest.raises(ValueError, match="usage"):
         L.train_command(spark, ingested, "", "unused", "unused")
+
+
+def test_feature_importance_sums_to_one(spark, small_dir):
+    rows = SC.forest_feature_importance(spark, small_dir).collect()
+    assert [r["slot"] for r in rows] == list(range(1, 34))
+    assert sum(r["importance"] for r in rows) == pytest.approx(1.0)
+    top = max(rows, key=lambda r: r["importance"])
+    assert top["feature"] == "type"
+
+
+def test_cli_usage_errors():
+    from bidscore import cli
+    with pytest.raises(SystemExit):
+        cli.parse_args([])
+    with pytest.raises(SystemExit):
+        cli.parse_args(["train", "a.json", "--models", "m"])
+    args = cli.parse_args(["predict", "a.json", "b.json", "--models", "m", "--output", "o"])
+    assert args.files == ["a.json", "b.json"] and args.name is None
+
+
+def test_cli_train_and_predict_on_json_files(spark, small_dir, tmp_path):
+    import pyarrow.parquet as pq
+
+    from bidscore import cli
+    lines = pq.read_table(f"{small_dir}/request_log_lines.parquet").to_pylist()
+    paths = {}
+    for kind in ("train", "score"):
+        path = tmp_path / f"{kind}.json"
+        with open(path, "w", encoding="utf-8") as f:
+            for r in lines:
+                if r["file_name"].startswith(f"landing/{kind}/"):
+                    f.write(r["line"].replace("\n", " ") + "\n")
+        paths[kind] = str(path)
+    models = str(tmp_path / "models")
+    assert cli.main(["train", paths["train"], "--name", "cliForest", "--models", models]) == 0
+    out = str(tmp_path / "out")
+    assert cli.main(["predict", paths["score"], "--name", "cliForest", "--models", models, "--output", out]) == 0
+    scored = spark.read.option("header", True).csv(out)
+    assert scored.count() > 0 and scored.columns[0] == "label"

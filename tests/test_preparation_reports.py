@@ -79,3 +79,7 @@ def test_impute_all_null_fails(spark):
     df = spark.createDataFrame([(1, None, 5)], "request_id bigint, bidfloor double, timestamp bigint")
     with pytest.raises(ValueError, match="every bidfloor"):
         impute_bidfloor(df)
+
+
+def test_click_rate_by_day_and_exchange(spark, odd_dir):
+    assert_same(R.click_rate_by_day_and_exchange(spark, odd_dir), odd_dir, R.CLICK_RATE_BY_DAY_AND_EXCHANGE_SQL)
