@@ -17,28 +17,45 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+ROWS_PER_BUCKET = 1_000_000
+
+
+def bucket_count(df: DataFrame, group: str, rows_per_bucket: int = ROWS_PER_BUCKET, most: int = 4096) -> int:
+    """Buckets needed so that no bucket of the largest group exceeds
+    ``rows_per_bucket`` rows (one small aggregate over ``df``)."""
+    largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
+    return int(min(most, max(1, -(-largest // rows_per_bucket))))
+
+
 def running_totals(
     df: DataFrame,
     group: str,
     order: str,
     values: Sequence[str],
     descending: bool = False,
-    buckets: int = 256,
+    buckets: int | None = None,
     accuracy: int = 10000,
 ) -> DataFrame:
     """Add ``cum_<v>`` for each value column: the sum of ``v`` over the rows of the
     same group whose ``order`` is at or before this row's (ascending, or
     descending when asked). ``df`` must hold one row per (group, order).
+
+    ``buckets`` defaults to the number that keeps every bucket under a million
+    rows; pass a materialised ``df`` so that sizing it does not recompute it.
     """
+    if buckets is None:
+        buckets = bucket_count(df, group)
     keyed = df.withColumn("_o", (-F.col(order) if descending else F.col(order)).cast("double"))
-    if buckets > 1:
-        fractions = [i / buckets for i in range(1, buckets)]
-        bounds = keyed.groupBy(group).agg(F.percentile_approx("_o", fractions, accuracy).alias("_bounds"))
-        keyed = keyed.join(bounds, group).withColumn(
-            "_bucket", F.expr("size(filter(_bounds, b -> b < _o))")
-        ).drop("_bounds")
-    else:
-        keyed = keyed.withColumn("_bucket", F.lit(0))
+    if buckets <= 1:
+        # Every group fits one bounded window.
+        whole = Window.partitionBy(group).orderBy("_o").rowsBetween(Window.unboundedPreceding, 0)
+        return keyed.select(*[F.col(c) for c in df.columns], *[F.sum(v).over(whole).alias(f"cum_{v}") for v in values])
+
+    fractions = [i / buckets for i in range(1, buckets)]
+    bounds = keyed.groupBy(group).agg(F.percentile_approx("_o", fractions, accuracy).alias("_bounds"))
+    keyed = keyed.join(bounds, group).withColumn(
+        "_bucket", F.expr("size(filter(_bounds, b -> b < _o))")
+    ).drop("_bounds")
 
     inside = Window.partitionBy(group, "_bucket").orderBy("_o").rowsBetween(Window.unboundedPreceding, 0)
     within = keyed.select("*", *[F.sum(v).over(inside).alias(f"_in_{v}") for v in values])

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidscore import storage
-from bidscore.operators.cumulative import running_totals
+from bidscore.operators.cumulative import bucket_count, running_totals
 
 COUNT_COLUMNS = ["tp", "fp", "fn", "tn"]
 METRIC_COLUMNS = ["accuracy", "precision", "recall", "f1", "precision_nonclick", "recall_nonclick",
@@ -108,7 +108,7 @@ def _score_counts_from_outcomes(outcomes: DataFrame, group: str) -> DataFrame:
 
 
 def auc_from_counts(counts: DataFrame, group: str = "run_id", probability: str = "probability",
-                    buckets: int = 256) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Exact ROC area per group: P(click scores higher) + half P(tie), over all
     (click, non-click) pairs. Returns group, pairs and auc (null without pairs)."""
     cum = running_totals(counts, group, probability, ["neg"], buckets=buckets)
@@ -127,15 +127,17 @@ def auc_from_counts(counts: DataFrame, group: str = "run_id", probability: str =
     )
 
 
-def roc_auc(scored: DataFrame, group: str = "run_id", buckets: int = 256) -> DataFrame:
+def roc_auc(scored: DataFrame, group: str = "run_id", buckets: int | None = None) -> DataFrame:
     counts = storage.materialize(score_counts(scored, group))
     return auc_from_counts(counts, group, buckets=buckets)
 
 
-def evaluate(scored: DataFrame, group: str = "run_id", buckets: int = 256) -> DataFrame:
+def evaluate(scored: DataFrame, group: str = "run_id", buckets: int | None = None) -> DataFrame:
     """All hold-out metrics per group: counts, ratios, hard-label and score AUC."""
     outcomes = outcome_counts(scored, group)
     counts = with_count_metrics(_counts_from_outcomes(outcomes, group))
+    if buckets is None:
+        buckets = bucket_count(outcomes, group)
     auc = auc_from_counts(_score_counts_from_outcomes(outcomes, group), group, buckets=buckets).select(group, "auc")
     return counts.join(auc, group, "left").select(
         group, "n", *COUNT_COLUMNS, *METRIC_COLUMNS, "auc"
@@ -204,7 +206,7 @@ def threshold_sweep(scored: DataFrame, group: str = "run_id", steps: int = 100)
     )
 
 
-def curve_points(scored: DataFrame, group: str = "run_id", buckets: int = 256) -> DataFrame:
+def curve_points(scored: DataFrame, group: str = "run_id", buckets: int | None = None) -> DataFrame:
     """ROC and precision-recall points at every distinct probability value."""
     counts = storage.materialize(score_counts(scored, group))
     cum = running_totals(counts, group, "probability", ["pos", "neg"], descending=True, buckets=buckets)
@@ -220,7 +222,7 @@ def curve_points(scored: DataFrame, group: str = "run_id", buckets: int = 256) -
     )
 
 
-def lift_by_decile(scored: DataFrame, group: str = "run_id", buckets: int = 256) -> DataFrame:
+def lift_by_decile(scored: DataFrame, group: str = "run_id", buckets: int | None = None) -> DataFrame:
     """Rows, clicks, click share and lift per score decile (1 = highest scores).
 
     A row's rank is 1 + the rows with strictly higher probability, so ties

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidscore import schema
+from bidscore.storage import checkpoint_root
 from bidscore.operators.features import feature_stages
 
 LABEL_CLASS = "label_class"
@@ -33,6 +34,10 @@ class ForestParams:
     seed: int = 42
     feature_subset: str = "auto"
     weighted: bool = False
+    # Histogram memory per pass and node-id caching: more nodes are split per
+    # pass over the data, and rows do not re-walk the trees on every pass.
+    max_memory_mb: int = 512
+    cache_node_ids: bool = True
 
     def text(self) -> str:
         return (f"impurity={self.impurity},maxDepth={self.max_depth},numTrees={self.num_trees},"
@@ -73,6 +78,8 @@ def forest_estimator(p: ForestParams) -> RandomForestClassifier:
         maxBins=p.max_bins,
         featureSubsetStrategy=p.feature_subset,
         seed=p.seed,
+        maxMemoryInMB=p.max_memory_mb,
+        cacheNodeIds=p.cache_node_ids,
     )
     if p.weighted:
         rf.setWeightCol(WEIGHT_COL)
@@ -117,6 +124,7 @@ def spread(df: DataFrame) -> DataFrame:
 def fit(train: DataFrame, estimator, features: FeatureSpec | None = None) -> PipelineModel:
     """Fit feature stages and the estimator on ``train`` (raw columns + label_class)."""
     features = features or FeatureSpec()
+    checkpoint_root(train.sparkSession)
     data = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=[*features.stages(), estimator]).fit(data)
