@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidscore import schema
+from bidscore.operators.layout import spread
 from bidscore.storage import checkpoint_root
 from bidscore.operators.features import feature_stages
 
@@ -108,19 +109,6 @@ def training_frame(labelled: DataFrame) -> DataFrame:
     return labelled.where(F.col("label").isNotNull()).withColumn(LABEL_CLASS, F.col("label").cast("double"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give tree and gradient training at least one partition per core.
-
-    Small inputs often arrive as a single file split; larger ones keep their
-    partitioning, so no shuffle is added where the scan is already parallel.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def fit(train: DataFrame, estimator, features: FeatureSpec | None = None) -> PipelineModel:
     """Fit feature stages and the estimator on ``train`` (raw columns + label_class)."""
     features = features or FeatureSpec()

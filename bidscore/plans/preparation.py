@@ -13,6 +13,7 @@ from bidscore.operators import clean as C
 from bidscore.operators import dedup as D
 from bidscore.operators import joins as J
 from bidscore.operators import sampling as SMP
+from bidscore.operators.layout import spread
 from bidscore.plans import sql_text as S
 from bidscore.sources.tables import read_table
 
@@ -112,7 +113,7 @@ def write_clean_table(requests: DataFrame, output_dir: str, means: C.Means | Non
     """Clean ``requests`` into ``output_dir/rows`` and store the means in ``output_dir/means``."""
     spark = requests.sparkSession
     means = (means or C.fit_means(requests)).require()
-    C.clean_requests(requests, means).write.mode("overwrite").parquet(f"{output_dir}/rows")
+    C.clean_requests(spread(requests), means).write.mode("overwrite").parquet(f"{output_dir}/rows")
     spark.createDataFrame(
         [(float(means.bidfloor), int(means.timestamp))], "bidfloor_mean double, timestamp_mean bigint"
     ).coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/means")
