@@ -28,7 +28,9 @@ def _pairs(items: list[tuple[str, Column]]) -> Column:
 
 def profile_request_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct cleaned value of eleven request columns, as text."""
-    cleaned = C.clean_requests(spread(read_table(spark, tables_dir, "bid_requests")), carry=["publisher"])
+    requests = read_table(spark, tables_dir, "bid_requests")
+    # Means come from the scan itself; only the per-row cleaning is spread.
+    cleaned = C.clean_requests(spread(requests), C.fit_means(requests), carry=["publisher"])
     texts = []
     for c in PROFILED:
         if c == "interests":
