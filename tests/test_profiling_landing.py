@@ -91,3 +91,22 @@ def test_ingest_writes_both_tables(spark, odd_dir, tmp_path):
     assert sum(r["valid_lines"] for r in counts) == valid
     total = pq.read_table(os.path.join(odd_dir, "request_log_lines.parquet")).num_rows
     assert sum(r["valid_lines"] + r["quarantined_lines"] for r in counts) == total
+
+
+def test_json_read_and_clean(spark, odd_dir, tmp_path):
+    import json
+
+    from bidscore.operators.clean import CLEAN_COLUMNS
+    rows = pq.read_table(os.path.join(odd_dir, "bid_requests.parquet")).to_pylist()
+    path = tmp_path / "requests.json"
+    with open(path, "w", encoding="utf-8") as f:
+        for r in rows:
+            f.write(json.dumps(r, ensure_ascii=False) + "\n")
+    back = L.load_and_clean(spark, str(path))
+    assert back.columns == [c for c in CLEAN_COLUMNS]
+    assert back.count() == len(rows)
+    scoring = L.load_and_clean(spark, str(path), scoring=True)
+    assert "label" not in scoring.columns
+    from bidscore.sources.json_lines import read_request_json
+    inferred = read_request_json(spark, str(path), declared=False)
+    assert set(inferred.columns) >= {"request_id", "bidfloor", "size", "label"}
