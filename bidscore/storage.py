@@ -1,8 +1,9 @@
 """Where jobs put intermediate and output folders.
 
 Jobs write under the session's checkpoint folder (``spark.checkpoint.dir``),
-which a cluster points at shared storage. Only when a session has none, as in
-a local test run, a fresh temporary folder becomes the checkpoint folder.
+which a cluster points at shared storage. Only a local session without one,
+as in a test run, gets a fresh temporary folder; a cluster session without
+one is refused, since a machine-local folder is not visible to executors.
 """
 
 from __future__ import annotations
@@ -21,6 +22,11 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     configured = sc.getConf().get("spark.checkpoint.dir")
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder (HDFS or object store): "
+                "jobs keep models, logs and checkpoints under it"
+            )
         configured = tempfile.mkdtemp(prefix="bidscore-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir().rstrip("/")
