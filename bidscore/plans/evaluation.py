@@ -302,3 +302,20 @@ def compare_repeated_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("auc_hard").alias("max_auc_hard"),
     )
     return g.where(F.col("runs") >= 2).select("params", "runs", "run_ids", "min_auc_hard", "max_auc_hard")
+
+
+COMPARE_REPEATED_RUNS_SQL = f"""
+WITH {_DISTINCT}, {_COUNTS}, {_RATIOS},
+     e AS (SELECT run_id, (r + rn) / 2 AS auc_hard FROM met),
+     j AS (SELECT mr.*, e.auc_hard,
+                  CASE WHEN mr.model = 'random_forest'
+                       THEN 'impurity=' || mr.forest.impurity || ',maxDepth=' || mr.forest.max_depth
+                            || ',numTrees=' || mr.forest.num_trees || ',maxBins=' || mr.forest.max_bins
+                       ELSE 'maxIter=' || mr.logistic.max_iter || ',regParam='
+                            || CAST(mr.logistic.reg_param AS VARCHAR)
+                            || ',threshold=' || CAST(mr.logistic.threshold AS VARCHAR) END AS params
+           FROM model_runs mr LEFT JOIN e ON mr.run_id = e.run_id)
+SELECT first(params) AS params, CAST(count(*) AS INTEGER) AS runs, list_sort(list(run_id)) AS run_ids,
+       min(auc_hard) AS min_auc_hard, max(auc_hard) AS max_auc_hard
+FROM j GROUP BY model, forest, logistic, features HAVING count(*) >= 2
+"""

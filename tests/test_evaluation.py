@@ -29,6 +29,7 @@ CASES = [
     (V.lift_by_decile, V.LIFT_BY_DECILE_SQL),
     (V.run_leaderboard, V.RUN_LEADERBOARD_SQL),
     (V.append_experiment_log, V.APPEND_EXPERIMENT_LOG_SQL),
+    (V.compare_repeated_runs, V.COMPARE_REPEATED_RUNS_SQL),
 ]
 
 
