@@ -6,7 +6,6 @@ import itertools
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from bidscore.operators import metrics as M
 from bidscore.operators.cumulative import running_totals

@@ -6,8 +6,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-import pytest
-from pyspark.sql import functions as F
 
 from bidscore import schema
 from bidscore.operators.dedup import dedup_requests
