@@ -91,11 +91,17 @@ def fit_logistic(train: DataFrame, params: MD.LogisticParams = MD.LogisticParams
 
 def train_forest_on(requests: DataFrame, params: MD.ForestParams = MD.ForestParams(), model_name: str | None =
                     schema.DEFAULT_MODEL_NAME, models_root: str | None = None, log_path: str | None = None,
-                    run_id: str | None = None, label: str = "random_forest") -> DataFrame:
-    """Fit, save, evaluate and log a forest on raw request rows; one result row."""
+                    run_id: str | None = None, label: str = "random_forest",
+                    features: MD.FeatureSpec | None = None) -> DataFrame:
+    """Fit, save, evaluate and log a forest on raw request rows; one result row.
+
+    ``features`` chooses the slots and vocabularies (for example, leaving out
+    ``type``, whose CLICK value leaks the label).
+    """
     spark = requests.sparkSession
+    features = features or MD.FeatureSpec()
     train, test = labelled_split(requests)
-    model = fit_forest(train, params)
+    model = fit_forest(train, params, features)
     if model_name:
         MD.save(model, models_root or default_models_root(spark), model_name)
     scored = score_holdout(model, test)
@@ -103,7 +109,7 @@ def train_forest_on(requests: DataFrame, params: MD.ForestParams = MD.ForestPara
         result = evaluate_scored(scored)
     finally:
         scored.unpersist()
-    log_run(spark, log_path, run_id or new_run_id("rf"), label, params.text(), schema.FEATURE_SLOTS, result)
+    log_run(spark, log_path, run_id or new_run_id("rf"), label, params.text(), features.slots, result)
     return spark.createDataFrame([(label, *[result[k] for k in RESULT_COLUMNS])], "model string, " + RESULT_DDL)
 
 

@@ -161,3 +161,15 @@ def test_cli_train_and_predict_on_json_files(spark, small_dir, tmp_path):
     assert cli.main(["predict", paths["score"], "--name", "cliForest", "--models", models, "--output", out]) == 0
     scored = spark.read.option("header", True).csv(out)
     assert scored.count() > 0 and scored.columns[0] == "label"
+
+
+def test_forest_without_the_leaking_slot(spark, small_dir, tmp_path):
+    from bidscore import schema
+    from bidscore.operators import models as MD
+    slots = [s for s in schema.FEATURE_SLOTS if s != "type"]
+    requests = spark.read.parquet(f"{small_dir}/bid_requests.parquet")
+    r = T.train_forest_on(requests, MD.ForestParams(num_trees=10, max_depth=5), None, str(tmp_path / "m"),
+                          str(tmp_path / "log"), features=MD.FeatureSpec(slots=slots)).first()
+    assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["test_rows"]
+    logged = spark.read.parquet(str(tmp_path / "log")).first()
+    assert logged["features"] == ",".join(slots)
