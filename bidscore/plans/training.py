@@ -66,14 +66,24 @@ def new_run_id(prefix: str) -> str:
     return f"{prefix}-{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}"
 
 
+LOG_ENTRY_DDL = (
+    "run_id string, model string, params string, features string, tp bigint, fp bigint, fn bigint, tn bigint, "
+    "accuracy double, precision double, recall double, f1 double, auc_hard double, auc double"
+)
+
+
+def log_entry(run_id: str, model: str, params: str, slots, result: Row) -> tuple:
+    return (run_id, model, params, ",".join(slots), *[result[k] for k in RESULT_COLUMNS[1:]])
+
+
+def log_runs(spark: SparkSession, log_path: str | None, entries: list[tuple]) -> None:
+    """Merge finished runs into the experiment log in one write."""
+    X.merge_into_log(spark.createDataFrame(entries, LOG_ENTRY_DDL), log_path or X.default_log_path(spark))
+
+
 def log_run(spark: SparkSession, log_path: str | None, run_id: str, model: str, params: str,
             slots, result: Row) -> None:
-    entry = spark.createDataFrame(
-        [(run_id, model, params, ",".join(slots), *[result[k] for k in RESULT_COLUMNS[1:]])],
-        "run_id string, model string, params string, features string, tp bigint, fp bigint, fn bigint, tn bigint, "
-        "accuracy double, precision double, recall double, f1 double, auc_hard double, auc double",
-    )
-    X.merge_into_log(entry, log_path or X.default_log_path(spark))
+    log_runs(spark, log_path, [log_entry(run_id, model, params, slots, result)])
 
 
 def fit_forest(train: DataFrame, params: MD.ForestParams = MD.ForestParams(),
@@ -192,16 +202,18 @@ def forest_grid_search(spark: SparkSession, tables_dir: str, grid: dict | None =
                 result = evaluate_scored(scored)
             finally:
                 scored.unpersist()
-            log_run(spark, log_path, new_run_id("rf-grid"), "random_forest", p.text(), schema.FEATURE_SLOTS, result)
-            return Row(impurity=p.impurity, max_depth=p.max_depth, num_trees=p.num_trees, max_bins=p.max_bins,
-                       **result.asDict())
+            entry = log_entry(new_run_id("rf-grid"), "random_forest", p.text(), schema.FEATURE_SLOTS, result)
+            return entry, Row(impurity=p.impurity, max_depth=p.max_depth, num_trees=p.num_trees,
+                              max_bins=p.max_bins, **result.asDict())
         return task
 
     try:
-        rows = _parallel([run(p) for p in points], parallelism)
+        done = _parallel([run(p) for p in points], parallelism)
     finally:
         train.unpersist()
         test.unpersist()
+    log_runs(spark, log_path, [e for e, _ in done])
+    rows = [r for _, r in done]
     return spark.createDataFrame(
         rows, "impurity string, max_depth int, num_trees int, max_bins int, test_rows bigint, tp bigint, fp bigint, "
               "fn bigint, tn bigint, accuracy double, precision double, recall double, f1 double, auc_hard double, "
@@ -232,9 +244,10 @@ def logistic_grid_search(spark: SparkSession, tables_dir: str, grid: dict | None
                     )
                     result = evaluate_scored(at_t)
                     p = MD.LogisticParams(max_iter=max_iter, reg_param=reg, threshold=t)
-                    log_run(spark, log_path, new_run_id("lr-grid"), "logistic_regression", p.text(),
-                            schema.FEATURE_SLOTS, result)
-                    out.append(Row(max_iter=max_iter, reg_param=float(reg), threshold=float(t), **result.asDict()))
+                    entry = log_entry(new_run_id("lr-grid"), "logistic_regression", p.text(), schema.FEATURE_SLOTS,
+                                      result)
+                    out.append((entry, Row(max_iter=max_iter, reg_param=float(reg), threshold=float(t),
+                                           **result.asDict())))
             finally:
                 scored.unpersist()
             return out
@@ -245,8 +258,9 @@ def logistic_grid_search(spark: SparkSession, tables_dir: str, grid: dict | None
     finally:
         train.unpersist()
         test.unpersist()
+    log_runs(spark, log_path, [e for rows in nested for e, _ in rows])
     return spark.createDataFrame(
-        [r for rows in nested for r in rows],
+        [r for rows in nested for _, r in rows],
         "max_iter int, reg_param double, threshold double, test_rows bigint, tp bigint, fp bigint, fn bigint, "
         "tn bigint, accuracy double, precision double, recall double, f1 double, auc_hard double, auc double")
 
