@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -110,12 +110,22 @@ def training_frame(labelled: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame, estimator, features: FeatureSpec | None = None) -> PipelineModel:
-    """Fit feature stages and the estimator on ``train`` (raw columns + label_class)."""
+    """Fit feature stages and the estimator on ``train`` (raw columns + label_class).
+
+    The imputer is fitted first; features are then assembled once and only the
+    (features, label, weight) rows are cached for the estimator's passes, so
+    the cleaning expressions are not re-evaluated on every training pass. The
+    result is one ``PipelineModel``: imputer, SQL encoders, assembler, model.
+    """
     features = features or FeatureSpec()
     checkpoint_root(train.sparkSession)
-    data = spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    imputer, encode, assemble = features.stages()
+    raw = spread(train)
+    prefix = PipelineModel(stages=[imputer.fit(raw), encode, assemble])
+    keep = ["features", LABEL_CLASS] + ([WEIGHT_COL] if WEIGHT_COL in train.columns else [])
+    data = prefix.transform(raw).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return Pipeline(stages=[*features.stages(), estimator]).fit(data)
+        return PipelineModel(stages=[*prefix.stages, estimator.fit(data)])
     finally:
         data.unpersist()
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from bidscore import schema
 from bidscore.functions import encoders as enc
 from bidscore.operators import clean as C
+from bidscore.operators.layout import spread
 from bidscore.plans import sql_text as S
 from bidscore.sources.tables import read_table
 
@@ -133,7 +134,9 @@ ORDER BY clicks DESC, requests DESC, publisher ASC LIMIT 20
 
 
 def _categories(df: DataFrame) -> DataFrame:
-    tokens = df.select("label", F.expr(enc.interest_tokens_sql("interests")).alias("tokens"))
+    tokens = spread(df.select("label", "interests")).select(
+        "label", F.expr(enc.interest_tokens_sql("interests")).alias("tokens")
+    )
     return tokens.select("label", F.expr(enc.interest_categories_sql("tokens")).alias("cats"))
 
 
