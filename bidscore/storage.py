@@ -42,11 +42,16 @@ def stable_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/bidscore/{purpose}"
 
 
-def materialize(df):
-    """Compute ``df`` once into the checkpoint folder and cut its lineage.
+def materialize(df, purpose: str = "stage"):
+    """Write ``df`` once as a Parquet table under the checkpoint folder and
+    return that table, which cuts the lineage.
 
     Used where several branches of one job read the same intermediate table,
-    so the source is scanned and shuffled once instead of once per branch.
+    so the source is scanned and shuffled once instead of once per branch. A
+    written table costs one pass (a reliable checkpoint of an uncached plan
+    computes it twice) and survives the loss of executors.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, purpose)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -3,8 +3,8 @@
 The table is Parquet, partitioned into hash buckets of request_id. Merging a
 batch rewrites only the buckets the batch touches: the touched buckets' current
 rows and the batch are reduced to one row per id (first by event time, then
-bid floor, nulls last), checkpointed to cut the lineage to the table being
-replaced, and written back with dynamic partition
+bid floor, nulls last), written once to the checkpoint folder to cut the
+lineage to the table being replaced, and written back with dynamic partition
 overwrite. Re-applying a batch chooses the same rows again, so it changes
 nothing; the cost of a merge grows with the batch and the buckets it touches,
 not with the whole table.
@@ -42,8 +42,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, buckets:
         combined = current.unionByName(incoming.select(*current.columns))
     else:
         combined = incoming
-    storage.checkpoint_root(spark)
-    merged = dedup_requests(combined).checkpoint(eager=True)
+    merged = storage.materialize(dedup_requests(combined), "upsert_stage")
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
