@@ -107,10 +107,18 @@ def _score_counts_from_outcomes(outcomes: DataFrame, group: str) -> DataFrame:
     )
 
 
+def _auc_from_u2() -> Column:
+    """u2 / (2 P N), null without pairs. The pair count is formed in floating
+    point, since P x N outgrows 64-bit integers on large hold-outs."""
+    pairs = F.col("P").cast("double") * F.col("N").cast("double")
+    return F.when(pairs > 0, (F.col("u2").cast("double") / 2) / pairs)
+
+
 def auc_from_counts(counts: DataFrame, group: str = "run_id", probability: str = "probability",
                     buckets: int | None = None) -> DataFrame:
     """Exact ROC area per group: P(click scores higher) + half P(tie), over all
-    (click, non-click) pairs. Returns group, pairs and auc (null without pairs)."""
+    (click, non-click) pairs. Returns group, pairs and auc (null without pairs);
+    pairs is null if it exceeds a 64-bit integer."""
     cum = running_totals(counts, group, probability, ["neg"], buckets=buckets)
     # Twice the Mann-Whitney statistic, kept in exact decimal arithmetic.
     twice = F.col("pos").cast("decimal(38,0)") * (2 * (F.col("cum_neg") - F.col("neg")) + F.col("neg"))
@@ -119,12 +127,7 @@ def auc_from_counts(counts: DataFrame, group: str = "run_id", probability: str =
         F.sum("pos").alias("P"),
         F.sum("neg").alias("N"),
     )
-    pairs = F.col("P") * F.col("N")
-    return per.select(
-        group,
-        pairs.alias("pairs"),
-        F.when(pairs > 0, (F.col("u2").cast("double") / 2) / pairs.cast("double")).alias("auc"),
-    )
+    return per.select(group, F.try_multiply("P", "N").alias("pairs"), _auc_from_u2().alias("auc"))
 
 
 def roc_auc(scored: DataFrame, group: str = "run_id", buckets: int | None = None) -> DataFrame:
@@ -157,8 +160,7 @@ def approx_auc(scored: DataFrame, group: str = "run_id", resolution: int = 1 <<
     cum = counts.withColumn("cum_neg", F.sum("neg").over(w))
     twice = F.col("pos").cast("decimal(38,0)") * (2 * (F.col("cum_neg") - F.col("neg")) + F.col("neg"))
     per = cum.groupBy(group).agg(F.sum(twice).alias("u2"), F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    pairs = F.col("P") * F.col("N")
-    return per.select(group, F.when(pairs > 0, (F.col("u2").cast("double") / 2) / pairs.cast("double")).alias("auc_est"))
+    return per.select(group, _auc_from_u2().alias("auc_est"))
 
 
 def positive_cutoff(probability: str = "probability", steps: int = 100) -> Column:
