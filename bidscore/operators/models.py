@@ -163,13 +163,12 @@ def load(models_root: str, name: str) -> PipelineModel:
     return PipelineModel.load(model_path(models_root, name))
 
 
-def exists(models_root: str, name: str) -> bool:
-    """Whether a saved model of that name can be loaded."""
+def load_if_saved(models_root: str, name: str) -> PipelineModel | None:
+    """The saved model of that name, or None when there is none to load."""
     try:
-        load(models_root, name)
-        return True
+        return load(models_root, name)
     except Exception:
-        return False
+        return None
 
 
 def classifier(model: PipelineModel):
