@@ -150,19 +150,24 @@ def assign_row_id(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dedup_requests(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write one row per request_id and return the written table."""
+    """Write one row per request_id (and a report of removed rows) and return
+    the written table."""
     out = output_dir or storage.work_dir(spark, "requests_dedup")
     write_deduplicated(_requests(spark, tables_dir), out)
-    return spark.read.parquet(out)
+    return spark.read.parquet(f"{out}/rows")
 
 
 def write_deduplicated(requests: DataFrame, output_dir: str) -> dict[str, int]:
-    """Deduplicate into ``output_dir``; report input, kept and removed row counts."""
-    D.dedup_requests(requests).write.mode("overwrite").parquet(output_dir)
+    """Deduplicate into ``output_dir/rows``; write the input, kept and removed
+    row counts to ``output_dir/report`` and return them."""
     spark = requests.sparkSession
+    D.dedup_requests(requests).write.mode("overwrite").parquet(f"{output_dir}/rows")
     total = requests.count()
-    kept = spark.read.parquet(output_dir).count()
-    return {"input_rows": total, "kept_rows": kept, "removed_rows": total - kept}
+    kept = spark.read.parquet(f"{output_dir}/rows").count()
+    report = {"input_rows": total, "kept_rows": kept, "removed_rows": total - kept}
+    summary = spark.createDataFrame([tuple(report.values())], "input_rows bigint, kept_rows bigint, removed_rows bigint")
+    summary.coalesce(1).write.mode("overwrite").parquet(f"{output_dir}/report")
+    return report
 
 
 DEDUP_REQUESTS_SQL = """

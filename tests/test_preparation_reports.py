@@ -83,3 +83,12 @@ def test_impute_all_null_fails(spark):
 
 def test_click_rate_by_day_and_exchange(spark, odd_dir):
     assert_same(R.click_rate_by_day_and_exchange(spark, odd_dir), odd_dir, R.CLICK_RATE_BY_DAY_AND_EXCHANGE_SQL)
+
+
+def test_dedup_reports_removed_rows(spark, odd_dir, tmp_path):
+    out = str(tmp_path / "dedup")
+    kept = P.dedup_requests(spark, odd_dir, out).count()
+    report = spark.read.parquet(f"{out}/report").first()
+    total = spark.read.parquet(f"{odd_dir}/bid_requests.parquet").count()
+    assert report["kept_rows"] == kept and report["input_rows"] == total
+    assert report["removed_rows"] == total - kept > 0
