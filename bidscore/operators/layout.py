@@ -4,17 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Inputs with fewer splits than this (and than the cores) are redistributed.
+FEW_SPLITS = 32
+
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give heavy per-row work (parsing, cleaning, scoring, training) at least
-    one partition per core.
+    """Give heavy per-row work (parsing, cleaning, scoring, training) more than
+    a handful of tasks.
 
-    A small input often arrives as a single file split, which would leave one
-    task doing all the work; it is redistributed round-robin. An input that
-    already has enough splits is returned as it is, so a large scan never pays
-    for an extra shuffle.
+    A small input often arrives as one or two file splits, which would leave
+    one task doing all the work; such an input is redistributed round-robin
+    over the cores. Anything with at least ``FEW_SPLITS`` splits (every input
+    of real size) is returned as it is, so a large scan never pays for an
+    extra shuffle.
     """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    want = min_partitions or min(cores, FEW_SPLITS)
     if df.rdd.getNumPartitions() < want:
         return df.repartition(want)
     return df
