@@ -11,6 +11,7 @@ groups x buckets rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -27,6 +28,25 @@ def bucket_count(df: DataFrame, group: str, rows_per_bucket: int = ROWS_PER_BUCK
     return int(min(most, max(1, -(-largest // rows_per_bucket))))
 
 
+def _bucketize(df: DataFrame, buckets: int) -> DataFrame:
+    """Bucket of each row: the number of sorted boundaries below its value.
+
+    Two-level lookup: count the coarse boundaries (every ``step``-th) below
+    the value, then only the boundaries between two coarse ones, so a row
+    costs about 2 * sqrt(buckets) comparisons instead of ``buckets``.
+    """
+    step = max(1, int(math.isqrt(buckets - 1)))
+    coarse = df.withColumn(
+        "_c",
+        F.expr(f"size(filter(transform(sequence(1, size(_bounds) div {step}), j -> _bounds[j * {step} - 1]), "
+               "b -> b < _o))"),
+    )
+    return coarse.withColumn(
+        "_bucket",
+        F.expr(f"_c * {step} + size(filter(slice(_bounds, _c * {step} + 1, {step}), b -> b < _o))"),
+    ).drop("_bounds", "_c")
+
+
 def running_totals(
     df: DataFrame,
     group: str,
@@ -53,9 +73,7 @@ def running_totals(
 
     fractions = [i / buckets for i in range(1, buckets)]
     bounds = keyed.groupBy(group).agg(F.percentile_approx("_o", fractions, accuracy).alias("_bounds"))
-    keyed = keyed.join(bounds, group).withColumn(
-        "_bucket", F.expr("size(filter(_bounds, b -> b < _o))")
-    ).drop("_bounds")
+    keyed = _bucketize(keyed.join(bounds, group), buckets)
 
     inside = Window.partitionBy(group, "_bucket").orderBy("_o").rowsBetween(Window.unboundedPreceding, 0)
     within = keyed.select("*", *[F.sum(v).over(inside).alias(f"_in_{v}") for v in values])
