@@ -137,3 +137,14 @@ def test_compare_repeated_runs(spark, odd_dir):
     groups = con.sql("""SELECT count(*) FROM (SELECT model, forest, logistic, features FROM model_runs
                         GROUP BY ALL HAVING count(*) >= 2)""").fetchall()[0][0]
     assert groups == len(got)
+
+
+@pytest.mark.parametrize("buckets", [2, 3, 5, 17, 100, 1000])
+def test_bucket_lookup_matches_linear_count(spark, buckets):
+    from bidscore.operators.cumulative import _bucketize
+    rng = random.Random(buckets)
+    bounds = sorted(rng.choice([0.0, 0.5, 1.0, rng.random()]) for _ in range(buckets - 1))
+    values = [rng.choice(bounds + [rng.random(), -1.0, 2.0]) for _ in range(300)]
+    df = spark.createDataFrame([(v, bounds) for v in values], "_o double, _bounds array<double>")
+    got = [r["_bucket"] for r in _bucketize(df, buckets).collect()]
+    assert got == [sum(1 for b in bounds if b < v) for v in values]
