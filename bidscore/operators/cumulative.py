@@ -23,7 +23,10 @@ ROWS_PER_BUCKET = 1_000_000
 
 def bucket_count(df: DataFrame, group: str, rows_per_bucket: int = ROWS_PER_BUCKET, most: int = 4096) -> int:
     """Buckets needed so that no bucket of the largest group exceeds
-    ``rows_per_bucket`` rows (one small aggregate over ``df``)."""
+    ``rows_per_bucket`` rows: one count (from metadata for a written table),
+    and a per-group count only when the whole table is larger than a bucket."""
+    if df.count() <= rows_per_bucket:
+        return 1
     largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
     return int(min(most, max(1, -(-largest // rows_per_bucket))))
 
