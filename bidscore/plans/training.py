@@ -54,6 +54,9 @@ def labelled_split(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
 def evaluate_scored(scored: DataFrame) -> Row:
     """Metrics of one scored hold-out (request_id, label, prediction, probability)."""
     m = M.evaluate(scored.withColumn("run_id", F.lit("run"))).first()
+    if m is None:
+        # No labelled test rows: zero counts, undefined metrics.
+        return Row(**{k: (0 if k in ("test_rows", "tp", "fp", "fn", "tn") else None) for k in RESULT_COLUMNS})
     return Row(**{"test_rows": m["n"], **{k: m[k] for k in RESULT_COLUMNS if k != "test_rows"}})
 
 

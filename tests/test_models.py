@@ -173,3 +173,9 @@ def test_forest_without_the_leaking_slot(spark, small_dir, tmp_path):
     assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["test_rows"]
     logged = spark.read.parquet(str(tmp_path / "log")).first()
     assert logged["features"] == ",".join(slots)
+
+
+def test_evaluate_empty_holdout(spark):
+    empty = spark.createDataFrame([], "request_id bigint, label int, prediction double, probability double")
+    r = T.evaluate_scored(empty)
+    assert r["test_rows"] == 0 and r["auc"] is None and r["accuracy"] is None
