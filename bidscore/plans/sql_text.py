@@ -1,6 +1,6 @@
 """DuckDB renderings of the encoders, for stating query results as plain SQL.
 
-The query modules build their reference SQL from these snippets, so a test can
+The query modules build SQL statements of their results from these snippets, so a test can
 run the same question on DuckDB over the same Parquet tables and compare.
 """
 
