@@ -35,9 +35,9 @@ class ForestParams:
     seed: int = 42
     feature_subset: str = "auto"
     weighted: bool = False
-    # Histogram memory per pass and node-id caching: more nodes are split per
-    # pass over the data, and rows do not re-walk the trees on every pass.
-    max_memory_mb: int = 512
+    # Histogram memory per task and node-id caching: node ids are cached, so
+    # rows do not re-walk the trees on every pass over the data.
+    max_memory_mb: int = 256
     cache_node_ids: bool = True
 
     def text(self) -> str:
