@@ -98,3 +98,25 @@ def test_upsert_is_idempotent_and_matches_dedup(spark, tmp_path):
     want = sorted((r["request_id"], r["timestamp"], r["bidfloor"])
                   for r in dedup_requests(_requests(spark, rows)).collect())
     assert got == want == [(1, T0, 3.0), (2, T0, 1.0), (3, T0, 1.0), (4, T0, 1.0)]
+
+
+def test_stream_scoring_equals_batch_delivery(spark, tiny_dir, tmp_path):
+    from bidscore.operators import models as MD
+    from bidscore.plans import scoring as SC
+    from bidscore.plans import training as T
+    from bidscore.sources import csv_io
+
+    train, _ = T.labelled_split(spark.read.parquet(f"{tiny_dir}/bid_requests.parquet"))
+    model = T.fit_forest(train, MD.ForestParams(num_trees=5, max_depth=4))
+    requests = spark.read.parquet(f"{tiny_dir}/unlabeled_requests.parquet")
+    src, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    first, second = requests.randomSplit([0.5, 0.5], seed=3)
+    _land(first, f"{src}/a")
+    run_until_drained(jobs.score_requests(spark, model, src, out, ckpt), 300)
+    _land(second, f"{src}/b")
+    run_until_drained(jobs.score_requests(spark, model, src, out, ckpt), 300)
+    streamed = csv_io.read_csv(spark, out, SC.SCORED_CSV_SCHEMA)
+    batch = csv_io.csv_safe(SC.delivery_rows(model, requests))
+    key = ["label", "request_id", "size", "impid"]
+    assert sorted(map(tuple, streamed.select(*key).collect()), key=repr) == sorted(
+        map(tuple, batch.select(*key).collect()), key=repr)
