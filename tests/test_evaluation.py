@@ -6,6 +6,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from bidscore.operators import metrics as M
 from bidscore.operators.cumulative import running_totals
@@ -148,3 +149,11 @@ def test_bucket_lookup_matches_linear_count(spark, buckets):
     df = spark.createDataFrame([(v, bounds) for v in values], "_o double, _bounds array<double>")
     got = [r["_bucket"] for r in _bucketize(df, buckets).collect()]
     assert got == [sum(1 for b in bounds if b < v) for v in values]
+
+
+def test_parameter_text_is_plain_decimal(spark):
+    from bidscore.operators.experiment_log import decimal_text
+    values = [0.0, 0.01, 0.55, 0.5, 1.0, 0.001, 0.0001, 1e-7, 120.0, 12345678.0]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v double")
+    got = [r[0] for r in df.orderBy("i").select(decimal_text(F.col("v"))).collect()]
+    assert got == ["0.0", "0.01", "0.55", "0.5", "1.0", "0.001", "0.0001", "0.0000001", "120.0", "12345678.0"]
