@@ -179,3 +179,29 @@ def test_evaluate_empty_holdout(spark):
     empty = spark.createDataFrame([], "request_id bigint, label int, prediction double, probability double")
     r = T.evaluate_scored(empty)
     assert r["test_rows"] == 0 and r["auc"] is None and r["accuracy"] is None
+
+
+def test_predict_command_quarantines_and_writes_per_file(spark, tiny_dir, tmp_path):
+    import os
+
+    from bidscore.operators import models as MD
+    from bidscore.sources import json_lines as JL
+    train, _ = T.labelled_split(spark.read.parquet(f"{tiny_dir}/bid_requests.parquet"))
+    models = str(tmp_path / "models")
+    MD.save(T.fit_forest(train, MD.ForestParams(num_trees=3, max_depth=3)), models, "tiny")
+    # Made-up landed lines: two files, one broken line each.
+    lines = spark.createDataFrame(
+        [(1, "landing/score/a.json", 1, '{"request_id": 1, "os": "iOS", "size": [320, 480]}'),
+         (2, "landing/score/a.json", 2, '{"request_id": 2, "bidfloor": "0.5"}'),
+         (3, "landing/score/b.json", 1, '{"request_id": 3, "label": true, "type": 4}'),
+         (4, "landing/score/b.json", 2, '{"request_id": 4, "os": "iOS"')],
+        "line_id bigint, file_name string, line_no bigint, line string")
+    work, out = str(tmp_path / "work"), str(tmp_path / "out")
+    scored = L.predict_command(spark, lines, "tiny", models, work, out)
+    assert sorted(r["request_id"] for r in scored.collect()) == [1, 3]
+    assert sorted(n for n in os.listdir(out) if n.startswith("input_file=")) == [
+        "input_file=a.json", "input_file=b.json"]
+    quarantined = JL.read_quarantine(spark, JL.IngestResult(f"{work}/lines/status=valid",
+                                                            f"{work}/lines/status=quarantined", None))
+    assert {r["line_id"]: r["reason"] for r in quarantined.collect()} == {
+        2: "bidfloor is not a number", 4: "not valid JSON"}
