@@ -1,34 +1,37 @@
-"""Where jobs put intermediate and output folders.
+"""Where jobs keep what they write.
 
-Jobs write under the session's checkpoint folder (``spark.checkpoint.dir``),
-which a cluster points at shared storage. Only a local session without one,
-as in a test run, gets a fresh temporary folder; a cluster session without
-one is refused, since a machine-local folder is not visible to executors.
+Two kinds of folders, both on storage that every executor sees:
+
+* **Named folders** (models, the experiment log, deliveries) live under a root
+  that stays the same from session to session: the folder in
+  ``spark.checkpoint.dir`` or, where that is unset, the session's warehouse.
+* **Stage tables** are intermediate results of one run. They live in the
+  session's own checkpoint folder and are removed by the job that wrote them as
+  soon as nothing reads them any more.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder that outlives the session."""
+    sc = spark.sparkContext
+    session_folder = sc.getCheckpointDir()
+    if session_folder:
+        return session_folder.rstrip("/").rpartition("/")[0]
+    configured = sc.getConf().get("spark.checkpoint.dir") or spark.conf.get("spark.sql.warehouse.dir")
+    return configured.rstrip("/")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint folder, set to a fresh local folder if unset."""
+    """The session's own checkpoint folder, made under the shared root if none is set."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir")
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a shared folder (HDFS or object store): "
-                "jobs keep models, logs and checkpoints under it"
-            )
-        configured = tempfile.mkdtemp(prefix="bidscore-checkpoints-")
-    sc.setCheckpointDir(configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{shared_root(spark)}/checkpoints")
     return sc.getCheckpointDir().rstrip("/")
 
 
@@ -38,20 +41,53 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def stable_dir(spark: SparkSession, purpose: str) -> str:
-    """A folder path shared by the jobs of this session (for models and logs)."""
-    return f"{checkpoint_root(spark)}/bidscore/{purpose}"
+    """The folder of that name, the same in every session that shares the root."""
+    return f"{shared_root(spark)}/bidscore/{purpose}"
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system and path object of ``path``."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is there. Anything but a clear yes or no raises."""
+    fs, target = file_system(spark, path)
+    return fs.exists(target)
 
-def materialize(df, purpose: str = "stage"):
-    """Write ``df`` once as a Parquet table under the checkpoint folder and
-    return that table, which cuts the lineage.
 
-    Used where several branches of one job read the same intermediate table,
-    so the source is scanned and shuffled once instead of once per branch. A
-    written table costs one pass (a reliable checkpoint of an uncached plan
-    computes it twice) and survives the loss of executors.
+class Stages:
+    """The stage tables of one run: each is written once as Parquet and read back.
+
+    That cuts the lineage, so a lost executor costs a re-read and not a
+    recomputation, and several branches can share one scan. ``drop`` removes a
+    table that this object wrote.
     """
-    spark = df.sparkSession
-    path = work_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.spark = spark
+        self.folder = work_dir(spark, purpose)
+        self.written: dict[str, str] = {}
+
+    def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        path = f"{self.folder}/{name}"
+        writer = df.write.partitionBy(partition_by) if partition_by else df.write
+        writer.parquet(path)
+        self.written[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for name in names:
+            fs, target = file_system(self.spark, self.written.pop(name))
+            fs.delete(target, True)
+
+    def drop_part(self, name: str, part: str) -> None:
+        """Remove one partition folder, such as ``open=true``, of a written table."""
+        fs, target = file_system(self.spark, f"{self.written[name]}/{part}")
+        fs.delete(target, True)
+
+
+def materialize(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """Write ``df`` once as a stage table that lives as long as the session's folder."""
+    return Stages(df.sparkSession, purpose).write("table", df)
