@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from bidscore.llm.bloom_counts import BloomCounts, part_of
 from bidscore.llm.columns import quoted
-from bidscore.llm.word_hashes import HASHES, mixed, run_hashes, words_of
+from bidscore.llm.word_hashes import mixed, run_hashes, word_hashes
 from bidscore.storage import Stages
 
 FILTER_BYTES = 1 << 25
@@ -35,17 +35,17 @@ BITS_FOR_ENTRY = 10
 #: Levels for each doubling of a count: words are stored finer than bigrams.
 STEPS = {1: 4, 2: 1}
 FREQUENT_WORDS = 1 << 18
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 400_000
 BUCKET_BYTES = 16 << 20
-BEGIN, END = HASHES.of([b"\t", b"\n"])
+BEGIN, END = np.array([1, 2], dtype="uint64")
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Some rows, their texts' words (begin and end marks included) in one array, and where each text starts."""
     for batch in batches:
         first, size, texts = 0, 0, []
-        for at, text in enumerate(batch.column("text").to_pylist()):
-            texts.append(HASHES.of(words_of(text)))
+        for at, text in enumerate(batch.column("text")):
+            texts.append(word_hashes(text.as_py()))
             size += len(texts[-1])
             if size >= BLOCK_WORDS or at + 1 == batch.num_rows:
                 lengths = np.array([len(t) + 2 for t in texts])

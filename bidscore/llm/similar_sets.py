@@ -32,12 +32,12 @@ from pyspark.sql import functions as F
 
 from bidscore.llm.columns import quoted
 from bidscore.llm.components import connected_components
-from bidscore.llm.word_hashes import HASHES, mixed, run_hashes, words_of
+from bidscore.llm.word_hashes import mixed, run_hashes, word_hashes
 from bidscore.storage import Stages
 
 WORDS = 5
-#: Bytes of a parity sketch.
-SKETCH_BYTES = 128
+#: 64-bit numbers in a parity sketch.
+SKETCH_LONGS = 16
 #: Signatures that one task sorts at a time.
 BUCKET_SIGNATURES = 2_000_000
 SINGLE = -1
@@ -45,8 +45,11 @@ SINGLE = -1
 
 def shingle_set(text: str) -> np.ndarray:
     """The distinct word 5-grams of a text as sorted hashes; a shorter text is one run, a text without words none."""
-    words = HASHES.of(words_of(text))
-    return np.unique(run_hashes(words, min(WORDS, len(words)))) if len(words) else words
+    words = word_hashes(text)
+    if not len(words):
+        return words
+    runs = np.sort(run_hashes(words, min(WORDS, len(words))))
+    return runs[np.r_[True, runs[1:] != runs[:-1]]]
 
 
 def set_number(elements: np.ndarray) -> int:
@@ -70,7 +73,8 @@ def segments_of(level: int) -> int:
 
 
 def segment_of(elements: np.ndarray, level: int) -> np.ndarray:
-    return ((mixed(elements) >> np.uint64(32)) % np.uint64(segments_of(level))).astype("int64")
+    """Segments are equal ranges of the hashes, so sorted elements have sorted segments."""
+    return (((elements >> np.uint64(32)) * np.uint64(segments_of(level))) >> np.uint64(32)).astype("int64")
 
 
 def neighbourhoods_needed(elements: np.ndarray, level: int) -> int:
@@ -87,27 +91,35 @@ def signatures(elements: np.ndarray, level: int, neighbourhoods: int) -> np.ndar
     """What a document publishes on a level. Signatures of different levels and segments differ."""
     salt = np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64))
     if neighbourhoods == SINGLE:
-        return mixed(elements + salt)
+        return mixed(elements ^ salt)
     segment = segment_of(elements, level)
-    order = np.argsort(segment, kind="stable")
-    segment, parts = segment[order], mixed(elements[order] ^ np.uint64(0xA0761D6478BD642F))
     starts = np.flatnonzero(np.r_[True, segment[1:] != segment[:-1]])
-    sums = np.add.reduceat(parts, starts)
+    sums = np.add.reduceat(elements, starts)
+    places = mixed(segment[starts].astype("uint64") + salt)
+    whole = mixed(sums ^ places)
+    end = int(np.searchsorted(segment, neighbourhoods))
+    if not end:
+        return whole
     sizes = np.diff(np.r_[starts, len(segment)])
-    place = lambda s: mixed(s.astype("uint64") + salt)
-    whole = mixed(sums ^ place(segment[starts]))
-    of_sum = np.repeat(sums, sizes)
-    near = (segment < neighbourhoods) & (np.repeat(sizes, sizes) > 1)
-    return np.r_[whole, mixed((of_sum[near] - parts[near]) ^ place(segment[near]))]
+    of = np.repeat(np.arange(len(starts)), sizes)[:end]
+    left = mixed((sums[of] - elements[:end]) ^ places[of])
+    return np.r_[whole, left[sizes[of] > 1]]
 
 
-def parity_sketch(elements: np.ndarray) -> bytes:
+def parity_sketch(elements: np.ndarray) -> np.ndarray:
     """One bit for the parity of the elements hashed to it: two sets differ in at least as many elements as bits."""
-    bits = np.bincount((elements % np.uint64(8 * SKETCH_BYTES)).astype("int64"), minlength=8 * SKETCH_BYTES) & 1
-    return np.packbits(bits.astype("uint8")).tobytes()
+    bits = np.bincount((elements & np.uint64(64 * SKETCH_LONGS - 1)).astype("int64"), minlength=64 * SKETCH_LONGS) & 1
+    return np.packbits(bits.astype("uint8")).view("int64")
 
 
-DESCRIPTION = "node long, size long, sketch binary, band long, own long, below long"
+#: Whether rows a and b can be similar, by their sizes and the bits in which their sketches differ.
+MAY_BE_SIMILAR = """
+    5 * least(a.size, b.size) >= 4 * greatest(a.size, b.size) and
+    4 * aggregate(zip_with(a.sketch, b.sketch, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x) <= least(a.size, b.size)
+"""
+
+
+DESCRIPTION = "node long, size long, sketch array<long>, band long, own long, below long"
 
 
 def describe(text: Column) -> Column:
@@ -133,8 +145,9 @@ def describe(text: Column) -> Column:
 def shared_signatures(texts: DataFrame, plan: dict[int, int], buckets: int) -> DataFrame:
     """(signature, node, first) of all signatures that two or more different sets have; ``first`` is the smallest node.
 
-    Signatures travel as packed blocks, one for each bucket and batch of texts;
-    equal sets within a task are sent once.
+    Signatures travel as packed blocks, one for each bucket and batch of texts,
+    and equal sets within a task are sent once. A bucket has so few signatures
+    that 32 bits tell them apart; a rare mix-up only adds a candidate.
     """
 
     def publish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,8 +166,9 @@ def shared_signatures(texts: DataFrame, plan: dict[int, int], buckets: int) -> D
             if not found:
                 continue
             keys, nodes = np.concatenate(found), np.concatenate(nodes)
-            bucket = (keys >> np.uint64(16)) % np.uint64(buckets)
+            bucket = (keys >> np.uint64(32)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
+            keys = keys.astype("uint32")
             cuts = np.searchsorted(bucket[order], np.arange(1, buckets))
             yield pd.DataFrame([
                 (b, k.tobytes(), n.tobytes())
@@ -162,13 +176,14 @@ def shared_signatures(texts: DataFrame, plan: dict[int, int], buckets: int) -> D
             ], columns=["bucket", "keys", "nodes"])
 
     def meet(group: pd.DataFrame) -> pd.DataFrame:
-        keys = np.frombuffer(b"".join(group["keys"]), "int64")
+        keys = np.frombuffer(b"".join(group["keys"]), "uint32")
         nodes = np.frombuffer(b"".join(group["nodes"]), "int64")
         order = np.argsort(keys, kind="stable")
         again = np.zeros(len(keys) + 1, dtype=bool)
         again[1:-1] = keys[order[1:]] == keys[order[:-1]]
         order = order[again[1:] | again[:-1]]
-        found = pd.DataFrame({"signature": keys[order], "node": nodes[order]}).drop_duplicates()
+        signature = keys[order].astype("int64") | int(group["bucket"].iloc[0]) << 32
+        found = pd.DataFrame({"signature": signature, "node": nodes[order]}).drop_duplicates()
         found["first"] = found.groupby("signature")["node"].transform("min")
         return found[found.duplicated("signature", keep=False)]
 
@@ -181,7 +196,7 @@ def unlike_pairs_left_out(rows: pd.DataFrame) -> pd.DataFrame:
     rows = rows.sort_values("signature")
     starts = np.flatnonzero(np.r_[True, np.diff(rows["signature"]) != 0, True])
     node, component, size = (rows[c].to_numpy() for c in ("node", "component", "size"))
-    sketch = np.frombuffer(b"".join(rows["sketch"]), "uint64").reshape(len(rows), -1)
+    sketch = np.stack(rows["sketch"]).view("uint64")
     found = set()
     for first, end in zip(starts, starts[1:]):
         for one in range(first, end - 1):
@@ -194,8 +209,28 @@ def unlike_pairs_left_out(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
 
 
-def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose sets reach the similarity."""
+def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) that sizes and sketches do not rule out."""
+    ends = nodes.select("node", "size", "sketch")
+    both = pairs.withColumnsRenamed({"a": "one", "b": "other"}).join(
+        ends.select(F.col("node").alias("other"), F.struct("size", "sketch").alias("b")), "other").join(
+        ends.select(F.col("node").alias("one"), F.struct("size", "sketch").alias("a")), "one")
+    return both.where(MAY_BE_SIMILAR).select(F.col("one").alias("a"), F.col("other").alias("b"))
+
+
+def similar_pairs(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, stages: Stages, name: str) -> DataFrame:
+    """Those of the pairs (a, b) whose full sets reach the similarity."""
+    pairs = stages.write(f"{name}-pairs", pairs)
+    asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    ids = stages.write(f"{name}-ids", nodes.join(asked, "node", "left_semi").select(F.col("at").alias("id")).distinct())
+
+    @F.pandas_udf("node long, elements array<long>")
+    def to_set(texts: pd.Series) -> pd.DataFrame:
+        sets = [shingle_set(text) for text in texts]
+        return pd.DataFrame({"node": [set_number(s) if len(s) else 0 for s in sets], "elements": [s.view("int64") for s in sets]})
+
+    texts = rows.join(ids, F.col("at").eqNullSafe(F.col("id")), "left_semi")
+    sets = stages.write(f"{name}-sets", texts.select(to_set("text").alias("set")).select("set.*").dropDuplicates(["node"]))
     first = sets.select(F.col("node").alias("a"), F.col("elements").alias("of_a"))
     second = sets.select(F.col("node").alias("b"), F.col("elements").alias("of_b"))
     both = pairs.join(second, "b").join(first, "a")
@@ -227,18 +262,10 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     buckets = 1 + sum(row["size"] for row in needs) // (2 * BUCKET_SIGNATURES)
     shared = stages.write("shared", shared_signatures(rows, plan, buckets))
 
-    # The full sets of the documents that share a signature with a different set.
-    wanted = described.join(shared.select("node").distinct(), "node", "left_semi").select("at", "node", "size", "sketch")
-    nodes = stages.write("nodes", wanted.groupBy("node").agg(
+    nodes = stages.write("nodes", described.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.min("at").alias("at"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
-    to_set = F.pandas_udf(lambda texts: texts.map(lambda t: shingle_set(t).view("int64")), "array<long>")
-    number = F.pandas_udf(lambda sets: sets.map(lambda s: set_number(np.asarray(s, "int64"))), "long")
-    sets = rows.join(nodes.select("at").distinct(), rows["at"].eqNullSafe(nodes["at"]), "left_semi").select(
-        to_set("text").alias("elements"))
-    sets = stages.write("sets", sets.select(number("elements").alias("node"), "elements").dropDuplicates(["node"]))
-
     star = shared.select(F.col("first").alias("a"), F.col("node").alias("b")).where("a < b").distinct()
-    links = stages.write("links", similar_pairs(star, sets))
+    links = stages.write("links", similar_pairs(likely(star, nodes), nodes, rows, stages, "first"))
     joined = connected_components(links, stages, "first")
     known = nodes.join(joined, "node", "left").select(
         "node", "size", "sketch", F.coalesce("component", "node").alias("component"))
@@ -248,7 +275,7 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     rest = open_rows.join(mixed_signatures, "signature").withColumn("bucket", F.pmod("signature", F.lit(64 * buckets)))
     pairs = rest.groupBy("bucket").applyInPandas(
         lambda group: unlike_pairs_left_out(group), "a long, b long").distinct()
-    more = stages.write("more", similar_pairs(pairs, sets))
+    more = stages.write("more", similar_pairs(pairs, nodes, rows, stages, "more"))
     components = connected_components(links.union(more), stages, "all")
 
     placed = described.join(components, "node", "left").select(

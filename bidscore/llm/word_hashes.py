@@ -1,43 +1,67 @@
-"""Words and runs of words as 64-bit numbers, the same in every process."""
+"""Words and runs of words as 64-bit numbers, the same in every process.
+
+Words are runs without ASCII white space, with A-Z in lower case. A word's number
+is a polynomial of its bytes. It is read off running sums over the whole text, so
+no word is ever taken out of the text.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-import xxhash
+from functools import lru_cache
 
-REMEMBERED_WORDS = 500_000
+import numpy as np
 
+BASE, INVERSE = 0xD6E8FEB86659FD93, pow(0xD6E8FEB86659FD93, -1, 1 << 64)
+PIECE_BYTES = 1 << 20
 
-class WordHashes(dict):
-    """Maps a word (bytes) to its hash; forgets all when it holds ``REMEMBERED_WORDS``."""
+#: A random number for each byte; capitals have those of their small letters.
+BYTES = np.random.default_rng(5).integers(0, 1 << 63, 256, dtype="uint64") | np.uint64(1)
+BYTES[65:91] = BYTES[97:123]
+BLANK = np.isin(np.arange(256), [*range(9, 14), 32])
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
 
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), "uint64", len(words))
+@lru_cache(4)
+def powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.r_[np.uint64(1), np.full(count, base, dtype="uint64")], dtype="uint64")
 
 
-HASHES = WordHashes()
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Scatter 64-bit numbers over the whole range, one to one."""
+    values = (values ^ (values >> np.uint64(32))) * np.uint64(BASE)
+    return values ^ (values >> np.uint64(32))
 
 
-def words_of(text: str) -> list[bytes]:
-    """Runs without ASCII white space, with A-Z in lower case."""
-    return text.encode().lower().split()
+def hashes_in_piece(piece: bytes) -> np.ndarray:
+    raw = np.frombuffer(piece, "uint8")
+    edges = np.flatnonzero(np.diff(BLANK[raw], prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    # A piece is longer than usual only where a single word is.
+    count = max(2 * PIECE_BYTES, 1 << len(raw).bit_length())
+    sums = np.zeros(len(raw) + 1, dtype="uint64")
+    np.cumsum(BYTES[raw] * powers(BASE, count)[:len(raw)], out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * powers(INVERSE, count)[starts])
 
 
-def mixed(values: np.ndarray) -> np.ndarray:
-    """Scatter 64-bit numbers over the whole range, one to one."""
-    values = (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return (values ^ (values >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+def word_hashes(text: str) -> np.ndarray:
+    """The number of every word of a text, in order."""
+    raw = text.encode()
+    if len(raw) <= PIECE_BYTES:
+        return hashes_in_piece(raw)
+    found, start = [], 0
+    while start < len(raw):
+        end = start + PIECE_BYTES
+        while end < len(raw) and not BLANK[raw[end]]:
+            end += 1
+        found.append(hashes_in_piece(raw[start:end]))
+        start = end
+    return np.concatenate(found)
 
 
 def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
-    """The hash of every run of ``length`` successive words."""
-    runs = words[:len(words) - length + 1].copy()
+    """The number of every run of ``length`` successive words."""
+    last = len(words) - length + 1
+    runs = words[:last].copy()
     for shift in range(1, length):
-        runs = mixed(runs) + words[shift:len(words) - length + 1 + shift]
-    return mixed(runs)
+        runs *= np.uint64(BASE)
+        runs += words[shift:last + shift]
+    return mixed(mixed(runs))
