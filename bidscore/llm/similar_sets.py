@@ -36,6 +36,10 @@ from bidscore.llm.word_hashes import mixed, run_hashes, word_hashes
 from bidscore.storage import Stages
 
 WORDS = 5
+#: Texts whose signatures are packed together.
+BLOCK_TEXTS = 1_000
+#: Slots of the filter that keeps unwanted texts out of a shuffle.
+FILTER_SLOTS = 1 << 20
 #: 64-bit numbers in a parity sketch.
 SKETCH_LONGS = 16
 #: Signatures that one task sorts at a time.
@@ -152,9 +156,9 @@ def shared_signatures(texts: DataFrame, plan: dict[int, int], buckets: int) -> D
 
     def publish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sent: set[int] = set()
-        for batch in batches:
+        for texts in (batch["text"][i:i + BLOCK_TEXTS] for batch in batches for i in range(0, len(batch), BLOCK_TEXTS)):
             found, nodes = [], []
-            for text in batch["text"]:
+            for text in texts:
                 elements = shingle_set(text)
                 if not len(elements) or (node := set_number(elements)) in sent:
                     continue
@@ -229,7 +233,11 @@ def similar_pairs(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, stages: S
         sets = [shingle_set(text) for text in texts]
         return pd.DataFrame({"node": [set_number(s) if len(s) else 0 for s in sets], "elements": [s.view("int64") for s in sets]})
 
-    texts = rows.join(ids, F.col("at").eqNullSafe(F.col("id")), "left_semi")
+    # At most FILTER_SLOTS numbers go to every worker. They stop most texts that the exact join would then drop.
+    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(FILTER_SLOTS))
+    slots = ids.select(slot("id").alias("slot")).distinct()
+    texts = rows.join(F.broadcast(slots), slot("at") == F.col("slot"), "left_semi").join(
+        ids, F.col("at").eqNullSafe(F.col("id")), "left_semi")
     sets = stages.write(f"{name}-sets", texts.select(to_set("text").alias("set")).select("set.*").dropDuplicates(["node"]))
     first = sets.select(F.col("node").alias("a"), F.col("elements").alias("of_a"))
     second = sets.select(F.col("node").alias("b"), F.col("elements").alias("of_b"))
@@ -267,12 +275,12 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     star = shared.select(F.col("first").alias("a"), F.col("node").alias("b")).where("a < b").distinct()
     links = stages.write("links", similar_pairs(likely(star, nodes), nodes, rows, stages, "first"))
     joined = connected_components(links, stages, "first")
-    known = nodes.join(joined, "node", "left").select(
-        "node", "size", "sketch", F.coalesce("component", "node").alias("component"))
-    open_rows = shared.join(known, "node")
-    mixed_signatures = open_rows.groupBy("signature").agg(
+    named = shared.select("signature", "node").join(joined, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    unsettled = named.groupBy("signature").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("signature")
-    rest = open_rows.join(mixed_signatures, "signature").withColumn("bucket", F.pmod("signature", F.lit(64 * buckets)))
+    rest = named.join(unsettled, "signature").join(nodes.select("node", "size", "sketch"), "node").withColumn(
+        "bucket", F.pmod("signature", F.lit(16 * buckets)))
     pairs = rest.groupBy("bucket").applyInPandas(
         lambda group: unlike_pairs_left_out(group), "a long, b long").distinct()
     more = stages.write("more", similar_pairs(pairs, nodes, rows, stages, "more"))
