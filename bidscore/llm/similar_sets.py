@@ -14,9 +14,9 @@ so each band gets only as many as its neediest document must have. Where even al
 of them would not do, as with very small sets, every element is a segment.
 
 Signatures that several documents share are then searched for links. First every
-document is compared with one other of each signature, which is enough to join
-most copies. After that, all pairs that share a signature and are not yet
-joined are compared. A parity sketch rules out most unlike pairs without a miss,
+document is compared with the one it shares most signatures with, twice, which is
+enough to join most copies. After that, all pairs that share a signature and are
+not yet joined are compared. A parity sketch rules out most unlike pairs without a miss,
 and the full sets decide about the rest.
 """
 
@@ -222,6 +222,26 @@ def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return both.where(MAY_BE_SIMILAR).select(F.col("one").alias("a"), F.col("other").alias("b"))
 
 
+def best_partners(pairs: DataFrame) -> DataFrame:
+    """For each ``b`` the ``a`` with which it shares most signatures."""
+    counted = pairs.where("a <> b").groupBy("a", "b").agg(F.count("*").alias("n"))
+    return counted.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
+
+
+def unsettled(shared: DataFrame, links: DataFrame, stages: Stages, name: str) -> DataFrame:
+    """(signature, node, component) of the signatures that lie in several components."""
+    joined = connected_components(links, stages, name)
+    named = shared.select("signature", "node").join(joined, "node", "left").withColumn(
+        "component", F.coalesce("component", "node"))
+    several = named.groupBy("signature").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("signature")
+    return stages.write(f"{name}-unsettled", named.join(several, "signature"))
+
+
+def compared(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, stages: Stages, name: str) -> DataFrame:
+    return similar_pairs(likely(pairs, nodes), nodes, rows, stages, name)
+
+
 def similar_pairs(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, stages: Stages, name: str) -> DataFrame:
     """Those of the pairs (a, b) whose full sets reach the similarity."""
     pairs = stages.write(f"{name}-pairs", pairs)
@@ -272,19 +292,19 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     nodes = stages.write("nodes", described.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.min("at").alias("at"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
-    star = shared.select(F.col("first").alias("a"), F.col("node").alias("b")).where("a < b").distinct()
-    links = stages.write("links", similar_pairs(likely(star, nodes), nodes, rows, stages, "first"))
-    joined = connected_components(links, stages, "first")
-    named = shared.select("signature", "node").join(joined, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    unsettled = named.groupBy("signature").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("signature")
-    rest = named.join(unsettled, "signature").join(nodes.select("node", "size", "sketch"), "node").withColumn(
-        "bucket", F.pmod("signature", F.lit(16 * buckets)))
-    pairs = rest.groupBy("bucket").applyInPandas(
-        lambda group: unlike_pairs_left_out(group), "a long, b long").distinct()
-    more = stages.write("more", similar_pairs(pairs, nodes, rows, stages, "more"))
-    components = connected_components(links.union(more), stages, "all")
+    # Two rounds of one comparison for each document join most copies; all other pairs are searched after that.
+    links = stages.write("links-0", compared(best_partners(shared.select(F.col("first").alias("a"), F.col("node").alias("b"))),
+                                             nodes, rows, stages, "first"))
+    named = unsettled(shared, links, stages, "first")
+    ends = named.groupBy("signature").agg(F.max_by("node", "component").alias("a"), F.max("component").alias("high"))
+    others = named.join(ends, "signature").where("component < high").select("a", F.col("node").alias("b"))
+    links = stages.write("links-1", links.union(compared(best_partners(others), nodes, rows, stages, "second")))
+    named = unsettled(shared, links, stages, "second")
+    rest = named.join(nodes.select("node", "size", "sketch"), "node").withColumn(
+        "bucket", F.pmod("signature", F.lit(buckets)))
+    pairs = rest.groupBy("bucket").applyInPandas(unlike_pairs_left_out, "a long, b long").distinct()
+    links = stages.write("links-2", links.union(similar_pairs(pairs, nodes, rows, stages, "rest")))
+    components = connected_components(links, stages, "all")
 
     placed = described.join(components, "node", "left").select(
         "at", "size", F.coalesce("component", "node").alias("component"))
