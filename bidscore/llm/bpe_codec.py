@@ -45,6 +45,8 @@ def runs_of(text: str) -> list[str]:
 
 def words_of(text: str) -> list[str]:
     """The words of a text: composed characters, lower case, white space dropped."""
+    if text.isascii():
+        return WORD.findall(text.lower())
     # Sigma first: str.lower() would write it differently at the end of a word.
     return WORD.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
 

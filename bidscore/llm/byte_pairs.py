@@ -29,7 +29,9 @@ class BytePairs:
 
     def ids(self, word: str) -> list[int]:
         """The token ids of one word that holds no special token."""
-        return [piece.id for piece in self.merge(word.encode().decode("latin-1").translate(LETTERS))]
+        if not (word.isascii() and word.isprintable() and " " not in word):  # those letters stand for themselves
+            word = word.encode().decode("latin-1").translate(LETTERS)
+        return [piece.id for piece in self.merge(word)]
 
     def split_special(self, text: str) -> list[str]:
         """Plain texts and special tokens by turns; special tokens are at the odd places."""
