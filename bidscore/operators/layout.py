@@ -4,22 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Inputs with fewer splits than this (and than the cores) are redistributed.
-FEW_SPLITS = 32
+TRAINING_PARTITIONS = 64
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Give heavy per-row work (parsing, cleaning, scoring, training) more than
-    a handful of tasks.
+def by_request(rows: DataFrame, partitions: int = TRAINING_PARTITIONS) -> DataFrame:
+    """Training rows dealt out by request id and in its order, whatever the layout of their files.
 
-    A small input often arrives as one or two file splits, which would leave
-    one task doing all the work; such an input is redistributed round-robin
-    over the cores. Anything with at least ``FEW_SPLITS`` splits (every input
-    of real size) is returned as it is, so a large scan never pays for an
-    extra shuffle.
+    Estimators sample by partition and position, so this gives the same rows the
+    same model. Set ``partitions`` to a few for each core of the cluster.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    want = min_partitions or min(cores, FEW_SPLITS)
-    if df.rdd.getNumPartitions() < want:
-        return df.repartition(want)
-    return df
+    return rows.repartition(partitions, "request_id").sortWithinPartitions("request_id")

@@ -33,11 +33,11 @@ def _div(num: str, den: str) -> Column:
 
 def confusion_counts(scored: DataFrame, group: str = "run_id", label: str = "label",
                      prediction: str = "prediction") -> DataFrame:
-    """n, tp, fp, fn, tn per group over rows with a label."""
+    """n, tp, fp, fn, tn per group over its rows with a label; all 0 if it has none."""
     y = F.col(label).cast("int")
     p = F.col(prediction)
-    return scored.where(F.col(label).isNotNull()).groupBy(group).agg(
-        F.count(F.lit(1)).alias("n"),
+    return scored.groupBy(group).agg(
+        F.count(label).alias("n"),
         F.count_if((y == 1) & (p == 1.0)).alias("tp"),
         F.count_if((y == 0) & (p == 1.0)).alias("fp"),
         F.count_if((y == 1) & (p == 0.0)).alias("fn"),
@@ -76,12 +76,11 @@ def score_counts(scored: DataFrame, group: str = "run_id", label: str = "label",
 
 
 def outcome_counts(scored: DataFrame, group: str = "run_id") -> DataFrame:
-    """Rows per (group, label, prediction, probability) over labelled rows,
+    """Rows per (group, label, prediction, probability), unlabelled ones included,
     materialised once: every metric of ``evaluate`` derives from this table,
     so the scored rows are scanned and shuffled a single time."""
-    labelled = scored.where(F.col("label").isNotNull())
     return storage.materialize(
-        labelled.groupBy(group, F.col("label").cast("int").alias("label"), "prediction", "probability").agg(
+        scored.groupBy(group, F.col("label").cast("int").alias("label"), "prediction", "probability").agg(
             F.count(F.lit(1)).alias("cnt")
         )
     )
@@ -90,7 +89,7 @@ def outcome_counts(scored: DataFrame, group: str = "run_id") -> DataFrame:
 def _counts_from_outcomes(outcomes: DataFrame, group: str) -> DataFrame:
     y, p, c = F.col("label"), F.col("prediction"), F.col("cnt")
     return outcomes.groupBy(group).agg(
-        F.sum(c).alias("n"),
+        F.sum(F.when(y.isNotNull(), c).otherwise(0)).alias("n"),
         F.sum(F.when((y == 1) & (p == 1.0), c).otherwise(0)).alias("tp"),
         F.sum(F.when((y == 0) & (p == 1.0), c).otherwise(0)).alias("fp"),
         F.sum(F.when((y == 1) & (p == 0.0), c).otherwise(0)).alias("fn"),
@@ -100,7 +99,7 @@ def _counts_from_outcomes(outcomes: DataFrame, group: str) -> DataFrame:
 
 def _score_counts_from_outcomes(outcomes: DataFrame, group: str) -> DataFrame:
     y, c = F.col("label"), F.col("cnt")
-    return outcomes.where(F.col("probability").isNotNull()).groupBy(group, "probability").agg(
+    return outcomes.where("label is not null and probability is not null").groupBy(group, "probability").agg(
         F.sum(F.when(y == 1, c).otherwise(0)).alias("pos"),
         F.sum(F.when(y == 0, c).otherwise(0)).alias("neg"),
         F.sum(c).alias("cnt"),

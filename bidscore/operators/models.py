@@ -14,12 +14,12 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidscore import schema
-from bidscore.operators.layout import spread
-from bidscore.storage import checkpoint_root
+from bidscore.operators.layout import by_request
+from bidscore.storage import checkpoint_root, exists
 from bidscore.operators.features import feature_stages
 
 LABEL_CLASS = "label_class"
@@ -120,10 +120,9 @@ def fit(train: DataFrame, estimator, features: FeatureSpec | None = None) -> Pip
     features = features or FeatureSpec()
     checkpoint_root(train.sparkSession)
     imputer, encode, assemble = features.stages()
-    raw = spread(train)
-    prefix = PipelineModel(stages=[imputer.fit(raw), encode, assemble])
+    prefix = PipelineModel(stages=[imputer.fit(train), encode, assemble])
     keep = ["features", LABEL_CLASS] + ([WEIGHT_COL] if WEIGHT_COL in train.columns else [])
-    data = prefix.transform(raw).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
+    data = by_request(prefix.transform(train).select("request_id", *keep)).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return PipelineModel(stages=[*prefix.stages, estimator.fit(data)])
     finally:
@@ -164,11 +163,10 @@ def load(models_root: str, name: str) -> PipelineModel:
 
 
 def load_if_saved(models_root: str, name: str) -> PipelineModel | None:
-    """The saved model of that name, or None when there is none to load."""
-    try:
-        return load(models_root, name)
-    except Exception:
+    """The saved model of that name, or None where nothing is saved. A damaged model raises."""
+    if not exists(SparkSession.active(), model_path(models_root, name)):
         return None
+    return load(models_root, name)
 
 
 def classifier(model: PipelineModel):

@@ -44,7 +44,7 @@ def approx_bidfloor_quantiles(spark: SparkSession, tables_dir: str, accuracy: in
         F.count("bidfloor").alias("floor_rows"),
         F.percentile_approx("bidfloor", QUANTILES, accuracy).alias("values"),
     )
-    pairs = F.arrays_zip(F.array(*[F.lit(q) for q in QUANTILES]).alias("q"), F.col("values").alias("value"))
+    pairs = F.arrays_zip(F.array(*[F.lit(q) for q in QUANTILES]).alias("q"), F.coalesce("values", F.array(*[F.lit(None).cast("double")] * 3)).alias("value"))
     return g.select("app_or_site", "floor_rows", F.inline(pairs)).select(
         "app_or_site", F.col("q").cast("double").alias("q"), "floor_rows", F.col("value").cast("double").alias("value")
     )

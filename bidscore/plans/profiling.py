@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from bidscore import schema
 from bidscore.functions import encoders as enc
 from bidscore.operators import clean as C
-from bidscore.operators.layout import spread
 from bidscore.plans import sql_text as S
 from bidscore.sources.tables import read_table
 
@@ -29,8 +28,7 @@ def _pairs(items: list[tuple[str, Column]]) -> Column:
 def profile_request_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct cleaned value of eleven request columns, as text."""
     requests = read_table(spark, tables_dir, "bid_requests")
-    # Means come from the scan itself; only the per-row cleaning is spread.
-    cleaned = C.clean_requests(spread(requests), C.fit_means(requests), carry=["publisher"])
+    cleaned = C.clean_requests(requests, C.fit_means(requests), carry=["publisher"])
     texts = []
     for c in PROFILED:
         if c == "interests":
@@ -67,7 +65,7 @@ def _unknown(c: str) -> Column:
 
 
 def _quality(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    with_tokens = spread(df).withColumn("_tokens", F.expr(enc.interest_tokens_sql("interests")))
+    with_tokens = df.withColumn("_tokens", F.expr(enc.interest_tokens_sql("interests")))
     items = F.array(*[
         F.struct(
             F.lit(c).alias("column_name"),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from bidscore import schema
 from bidscore.functions import encoders as enc
 from bidscore.operators import clean as C
-from bidscore.operators.layout import spread
 from bidscore.plans import sql_text as S
 from bidscore.sources.tables import read_table
 
@@ -134,7 +133,7 @@ ORDER BY clicks DESC, requests DESC, publisher ASC LIMIT 20
 
 
 def _categories(df: DataFrame) -> DataFrame:
-    tokens = spread(df.select("label", "interests")).select(
+    tokens = df.select("label", "interests").select(
         "label", F.expr(enc.interest_tokens_sql("interests")).alias("tokens")
     )
     return tokens.select("label", F.expr(enc.interest_categories_sql("tokens")).alias("cats"))
@@ -321,7 +320,7 @@ def click_rate_by_day_and_exchange(spark: SparkSession, tables_dir: str) -> Data
     """Requests, labelled, clicks and click rate per UTC day of event time and
     exchange code, to watch exchange quality across days (null times left out)."""
     df = _requests(spark, tables_dir).where(F.col("timestamp").isNotNull())
-    day = F.to_date(F.timestamp_seconds(F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(86400))))
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
     g = df.groupBy(day.alias("day"), enc.exchange_code("exchange").alias("exchange")).agg(*click_counts())
     return g.select("day", "exchange", "requests", "labelled", "clicks", rate().alias("click_rate"))
 

@@ -192,7 +192,7 @@ def forest_grid_search(spark: SparkSession, tables_dir: str, grid: dict | None =
     """
     grid = grid or FOREST_GRID
     train, test = labelled_split(read_table(spark, tables_dir, "bid_requests"))
-    train = MD.spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    train = MD.by_request(train).persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
     points = [MD.ForestParams(impurity=i, max_depth=d, num_trees=t, max_bins=b)
               for i, d, t, b in product(grid["impurity"], grid["max_depth"], grid["num_trees"], grid["max_bins"])]
@@ -232,7 +232,7 @@ def logistic_grid_search(spark: SparkSession, tables_dir: str, grid: dict | None
     re-uses the same fit and the same scored hold-out."""
     grid = grid or LOGISTIC_GRID
     train, test = labelled_split(read_table(spark, tables_dir, "bid_requests"))
-    train = MD.spread(train).persist(StorageLevel.MEMORY_AND_DISK)
+    train = MD.by_request(train).persist(StorageLevel.MEMORY_AND_DISK)
     test = test.persist(StorageLevel.MEMORY_AND_DISK)
 
     def run(max_iter: int, reg: float):
@@ -280,7 +280,7 @@ def forest_fit_closed_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     rf = RandomForestClassifier(
         featuresCol="features", labelCol=MD.LABEL_CLASS, numTrees=1, maxDepth=1, bootstrap=False,
         featureSubsetStrategy="all", subsamplingRate=1.0, seed=42,
-    ).fit(MD.spread(assembler.transform(data)))
+    ).fit(assembler.transform(data))
     # Score one row per flag value present, carrying that value's row count.
     per_x = data.groupBy("x").agg(F.count(F.lit(1)).alias("rows"))
     scored = MD.click_probability(rf.transform(assembler.transform(per_x)))
@@ -309,7 +309,7 @@ def logistic_fit_closed_form(spark: SparkSession, tables_dir: str) -> DataFrame:
     lr = LogisticRegression(
         featuresCol="features", labelCol=MD.LABEL_CLASS, weightCol=MD.WEIGHT_COL, family="binomial",
         regParam=0.0, fitIntercept=True, tol=1e-12, maxIter=1000, standardization=False,
-    ).fit(MD.spread(assembled))
+    ).fit(assembled)
     return spark.createDataFrame([(float(lr.intercept), float(lr.coefficients[0]))],
                                  "intercept double, coefficient double")
 

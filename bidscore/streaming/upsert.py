@@ -25,18 +25,10 @@ def bucket_of(key: str = "request_id", buckets: int = 64):
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
-
-
 def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, buckets: int = 64) -> None:
     """Merge one batch of request rows into the keyed table at ``table_path``."""
     incoming = batch.withColumn(BUCKET, bucket_of(buckets=buckets))
-    if _table_exists(spark, table_path):
+    if storage.exists(spark, table_path):
         touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
         current = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
         combined = current.unionByName(incoming.select(*current.columns))
