@@ -263,7 +263,10 @@ def similar_pairs(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, stages: S
     second = sets.select(F.col("node").alias("b"), F.col("elements").alias("of_b"))
     both = pairs.join(second, "b").join(first, "a")
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(100 * shared >= 80 * (F.size("of_a") + F.size("of_b") - shared)).select("a", "b")
+    similar = both.where(100 * shared >= 80 * (F.size("of_a") + F.size("of_b") - shared))
+    found = stages.write(f"{name}-similar", similar.select("a", "b"))
+    stages.drop(f"{name}-pairs", f"{name}-ids", f"{name}-sets")
+    return found
 
 
 def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -293,17 +296,20 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     nodes = stages.write("nodes", described.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
         F.min("at").alias("at"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
     # Two rounds of one comparison for each document join most copies; all other pairs are searched after that.
-    links = stages.write("links-0", compared(best_partners(shared.select(F.col("first").alias("a"), F.col("node").alias("b"))),
-                                             nodes, rows, stages, "first"))
+    firsts = shared.select(F.col("first").alias("a"), F.col("node").alias("b"))
+    links = compared(best_partners(firsts), nodes, rows, stages, "first")
     named = unsettled(shared, links, stages, "first")
     ends = named.groupBy("signature").agg(F.max_by("node", "component").alias("a"), F.max("component").alias("high"))
     others = named.join(ends, "signature").where("component < high").select("a", F.col("node").alias("b"))
-    links = stages.write("links-1", links.union(compared(best_partners(others), nodes, rows, stages, "second")))
+    links = links.union(compared(best_partners(others), nodes, rows, stages, "second"))
+    stages.drop("first-unsettled")
     named = unsettled(shared, links, stages, "second")
+    stages.drop("shared")
     rest = named.join(nodes.select("node", "size", "sketch"), "node").withColumn(
         "bucket", F.pmod("signature", F.lit(buckets)))
     pairs = rest.groupBy("bucket").applyInPandas(unlike_pairs_left_out, "a long, b long").distinct()
-    links = stages.write("links-2", links.union(similar_pairs(pairs, nodes, rows, stages, "rest")))
+    links = links.union(similar_pairs(pairs, nodes, rows, stages, "rest"))
+    stages.drop("second-unsettled", "nodes")
     components = connected_components(links, stages, "all")
 
     placed = described.join(components, "node", "left").select(
