@@ -39,16 +39,27 @@ def _value(kind, v):
     if kind == "scalar":
         if isinstance(v, bool):
             return "true" if v else "false"
-        if isinstance(v, (int, float)):
+        if isinstance(v, WrittenFloat):
+            return v.text
+        if isinstance(v, int):
             return json.dumps(v)
         return v
     return v
 
 
+class WrittenFloat(float):
+    """A fraction or a number with an exponent that remembers how the line writes it."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
 def parse(line: str):
     """The parsed field dict of a valid line, or None."""
     try:
-        obj = json.loads(line.strip())
+        obj = json.loads(line.strip(), parse_float=WrittenFloat)
     except ValueError:
         return None
     if not isinstance(obj, dict):
