@@ -116,10 +116,11 @@ def parity_sketch(elements: np.ndarray) -> np.ndarray:
     return np.packbits(bits.astype("uint8")).view("int64")
 
 
-#: Whether rows a and b can be similar, by their sizes and the bits in which their sketches differ.
+#: Whether rows a and b can be similar, by their sizes and the bits in which their sketches differ. A similarity of
+#: 0.8 means that the sets differ in at most a ninth of the elements that they have in sum.
 MAY_BE_SIMILAR = """
     5 * least(a.size, b.size) >= 4 * greatest(a.size, b.size) and
-    4 * aggregate(zip_with(a.sketch, b.sketch, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x) <= least(a.size, b.size)
+    9 * aggregate(zip_with(a.sketch, b.sketch, (x, y) -> bit_count(x ^ y)), 0, (n, x) -> n + x) <= a.size + b.size
 """
 
 
@@ -207,25 +208,28 @@ def unlike_pairs_left_out(rows: pd.DataFrame) -> pd.DataFrame:
             others = slice(one + 1, end)
             small = np.minimum(size[one], size[others])
             near = (component[one] != component[others]) & (5 * small >= 4 * np.maximum(size[one], size[others]))
-            near &= 4 * np.bitwise_count(sketch[one] ^ sketch[others]).sum(1, dtype="int64") <= small
+            near &= 9 * np.bitwise_count(sketch[one] ^ sketch[others]).sum(1, dtype="int64") <= size[one] + size[others]
             for other in node[others][near].tolist():
                 found.add((min(node[one], other), max(node[one], other)))
     return pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
 
 
 def likely(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) that sizes and sketches do not rule out."""
+    """Those of the pairs (a, b, n) that sizes and sketches do not rule out."""
     ends = nodes.select("node", "size", "sketch")
     both = pairs.withColumnsRenamed({"a": "one", "b": "other"}).join(
         ends.select(F.col("node").alias("other"), F.struct("size", "sketch").alias("b")), "other").join(
         ends.select(F.col("node").alias("one"), F.struct("size", "sketch").alias("a")), "one")
-    return both.where(MAY_BE_SIMILAR).select(F.col("one").alias("a"), F.col("other").alias("b"))
+    return both.where(MAY_BE_SIMILAR).select(F.col("one").alias("a"), F.col("other").alias("b"), "n")
 
 
-def best_partners(pairs: DataFrame) -> DataFrame:
-    """For each ``b`` the ``a`` with which it shares most signatures."""
+def best_partners(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """For each ``b`` the ``a`` with which it shares most signatures, of those that can be similar to it.
+
+    A passage that many documents quote can give more signatures in common with an unlike text than a near copy does.
+    """
     counted = pairs.where("a <> b").groupBy("a", "b").agg(F.count("*").alias("n"))
-    return counted.groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
+    return likely(counted, nodes).groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
 
 
 def unsettled(shared: DataFrame, links: DataFrame, stages: Stages, name: str) -> DataFrame:
@@ -238,10 +242,6 @@ def unsettled(shared: DataFrame, links: DataFrame, stages: Stages, name: str) ->
     return stages.write(f"{name}-unsettled", named.join(several, "signature"))
 
 
-def compared(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, stages: Stages, name: str) -> DataFrame:
-    return similar_pairs(likely(pairs, nodes), nodes, rows, stages, name)
-
-
 def similar_pairs(pairs: DataFrame, nodes: DataFrame, rows: DataFrame, stages: Stages, name: str) -> DataFrame:
     """Those of the pairs (a, b) whose full sets reach the similarity."""
     pairs = stages.write(f"{name}-pairs", pairs)
@@ -297,11 +297,11 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
         F.min("at").alias("at"), F.first("size").alias("size"), F.first("sketch").alias("sketch")))
     # Two rounds of one comparison for each document join most copies; all other pairs are searched after that.
     firsts = shared.select(F.col("first").alias("a"), F.col("node").alias("b"))
-    links = compared(best_partners(firsts), nodes, rows, stages, "first")
+    links = similar_pairs(best_partners(firsts, nodes), nodes, rows, stages, "first")
     named = unsettled(shared, links, stages, "first")
     ends = named.groupBy("signature").agg(F.max_by("node", "component").alias("a"), F.max("component").alias("high"))
     others = named.join(ends, "signature").where("component < high").select("a", F.col("node").alias("b"))
-    links = links.union(compared(best_partners(others), nodes, rows, stages, "second"))
+    links = links.union(similar_pairs(best_partners(others, nodes), nodes, rows, stages, "second"))
     stages.drop("first-unsettled")
     named = unsettled(shared, links, stages, "second")
     stages.drop("shared")
