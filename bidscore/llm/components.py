@@ -33,3 +33,17 @@ def connected_components(links: DataFrame, stages: Stages, name: str) -> DataFra
         stages.drop(f"{name}-{step - 1}")
     stages.drop(f"{name}-links")
     return names.select("node", "component")
+
+
+def join_components(known: DataFrame, links: DataFrame, stages: Stages, name: str) -> DataFrame:
+    """Components (node, component) after links (a, b) are added to a graph whose components are known for every node.
+
+    Only links between different components are followed, and each component
+    counts as one node, so what was joined before is not gone through again.
+    """
+    of_a = known.select(F.col("node").alias("a"), F.col("component").alias("from"))
+    of_b = known.select(F.col("node").alias("b"), F.col("component").alias("to"))
+    between = links.join(of_a, "a").join(of_b, "b").where("from <> to").select(F.col("from").alias("a"), F.col("to").alias("b"))
+    joined = connected_components(between, stages, name).select(F.col("node").alias("component"), F.col("component").alias("joined"))
+    return stages.write(f"{name}-joined", known.join(joined, "component", "left").select(
+        "node", F.coalesce("joined", "component").alias("component")))

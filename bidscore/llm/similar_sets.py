@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidscore.llm.columns import quoted
-from bidscore.llm.components import connected_components
+from bidscore.llm.components import connected_components, join_components
 from bidscore.llm.word_hashes import mixed, run_hashes, word_hashes
 from bidscore.storage import Stages
 
@@ -232,11 +232,9 @@ def best_partners(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return likely(counted, nodes).groupBy("b").agg(F.max_by("a", F.struct("n", "a")).alias("a")).select("a", "b")
 
 
-def unsettled(shared: DataFrame, links: DataFrame, stages: Stages, name: str) -> DataFrame:
+def unsettled(shared: DataFrame, components: DataFrame, stages: Stages, name: str) -> DataFrame:
     """(signature, node, component) of the signatures that lie in several components."""
-    joined = connected_components(links, stages, name)
-    named = shared.select("signature", "node").join(joined, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    named = shared.select("signature", "node").join(components, "node")
     several = named.groupBy("signature").agg(
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("signature")
     return stages.write(f"{name}-unsettled", named.join(several, "signature"))
@@ -298,19 +296,23 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     # Two rounds of one comparison for each document join most copies; all other pairs are searched after that.
     firsts = shared.select(F.col("first").alias("a"), F.col("node").alias("b"))
     links = similar_pairs(best_partners(firsts, nodes), nodes, rows, stages, "first")
-    named = unsettled(shared, links, stages, "first")
+    joined = connected_components(links, stages, "first")
+    components = stages.write("first-joined", nodes.select("node").join(joined, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component")))
+    named = unsettled(shared, components, stages, "first")
     ends = named.groupBy("signature").agg(F.max_by("node", "component").alias("a"), F.max("component").alias("high"))
     others = named.join(ends, "signature").where("component < high").select("a", F.col("node").alias("b"))
-    links = links.union(similar_pairs(best_partners(others, nodes), nodes, rows, stages, "second"))
-    stages.drop("first-unsettled")
-    named = unsettled(shared, links, stages, "second")
+    links = similar_pairs(best_partners(others, nodes), nodes, rows, stages, "second")
+    components = join_components(components, links, stages, "second")
+    stages.drop("first-unsettled", "first-joined")
+    named = unsettled(shared, components, stages, "second")
     stages.drop("shared")
     rest = named.join(nodes.select("node", "size", "sketch"), "node").withColumn(
         "bucket", F.pmod("signature", F.lit(buckets)))
     pairs = rest.groupBy("bucket").applyInPandas(unlike_pairs_left_out, "a long, b long").distinct()
-    links = links.union(similar_pairs(pairs, nodes, rows, stages, "rest"))
-    stages.drop("second-unsettled", "nodes")
-    components = connected_components(links, stages, "all")
+    links = similar_pairs(pairs, nodes, rows, stages, "rest")
+    components = join_components(components, links, stages, "rest")
+    stages.drop("second-unsettled", "second-joined", "nodes")
 
     placed = described.join(components, "node", "left").select(
         "at", "size", F.coalesce("component", "node").alias("component"))
