@@ -2,52 +2,20 @@
 
 A window ``PARTITION BY group ORDER BY value`` sends every row of a group to a
 single task, and one model run may hold a third of all scored rows. Instead,
-each group's value range is cut into buckets at approximate quantiles; running
-sums are taken inside each (group, bucket) window, and each bucket adds the
-exact total of the buckets before it. The result is exact; only the bucket
-sizes are approximate, and the per-bucket offsets table has at most
-groups x buckets rows.
+the rows are range-partitioned by group and value, which cuts large groups into
+several ranges, and written once with the number of their range. Running sums
+are taken inside each (group, range), and each range adds the exact total of the
+ranges before it. That table of totals has one row for each group and range.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-ROWS_PER_BUCKET = 1_000_000
-
-
-def bucket_count(df: DataFrame, group: str, rows_per_bucket: int = ROWS_PER_BUCKET, most: int = 4096) -> int:
-    """Buckets needed so that no bucket of the largest group exceeds
-    ``rows_per_bucket`` rows: one count (from metadata for a written table),
-    and a per-group count only when the whole table is larger than a bucket."""
-    if df.count() <= rows_per_bucket:
-        return 1
-    largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-    return int(min(most, max(1, -(-largest // rows_per_bucket))))
-
-
-def _bucketize(df: DataFrame, buckets: int) -> DataFrame:
-    """Bucket of each row: the number of sorted boundaries below its value.
-
-    Two-level lookup: count the coarse boundaries (every ``step``-th) below
-    the value, then only the boundaries between two coarse ones, so a row
-    costs about 2 * sqrt(buckets) comparisons instead of ``buckets``.
-    """
-    step = max(1, int(math.isqrt(buckets - 1)))
-    coarse = df.withColumn(
-        "_c",
-        F.expr(f"size(filter(transform(sequence(1, size(_bounds) div {step}), j -> _bounds[j * {step} - 1]), "
-               "b -> b < _o))"),
-    )
-    return coarse.withColumn(
-        "_bucket",
-        F.expr(f"_c * {step} + size(filter(slice(_bounds, _c * {step} + 1, {step}), b -> b < _o))"),
-    ).drop("_bounds", "_c")
+from bidscore import storage
 
 
 def running_totals(
@@ -56,40 +24,36 @@ def running_totals(
     order: str,
     values: Sequence[str],
     descending: bool = False,
-    buckets: int | None = None,
-    accuracy: int = 10000,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Add ``cum_<v>`` for each value column: the sum of ``v`` over the rows of the
-    same group whose ``order`` is at or before this row's (ascending, or
-    descending when asked). ``df`` must hold one row per (group, order).
+    """Add two columns for each value column ``v``: ``cum_<v>``, its sum over the rows
+    of the group whose ``order`` is at or before this row's (ascending, or
+    descending when asked), and ``total_<v>``, its sum over the whole group.
 
-    ``buckets`` defaults to the number that keeps every bucket under a million
-    rows; pass a materialised ``df`` so that sizing it does not recompute it.
+    ``df`` must hold one row per (group, order). Pass a written table, since
+    finding the ranges reads it once more. ``partitions`` defaults to the
+    session's number of shuffle partitions.
     """
-    if buckets is None:
-        buckets = bucket_count(df, group)
-    keyed = df.withColumn("_o", (-F.col(order) if descending else F.col(order)).cast("double"))
-    if buckets <= 1:
-        # Every group fits one bounded window.
-        whole = Window.partitionBy(group).orderBy("_o").rowsBetween(Window.unboundedPreceding, 0)
-        return keyed.select(*[F.col(c) for c in df.columns], *[F.sum(v).over(whole).alias(f"cum_{v}") for v in values])
-
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = keyed.groupBy(group).agg(F.percentile_approx("_o", fractions, accuracy).alias("_bounds"))
-    keyed = _bucketize(keyed.join(bounds, group), buckets)
-
-    inside = Window.partitionBy(group, "_bucket").orderBy("_o").rowsBetween(Window.unboundedPreceding, 0)
-    within = keyed.select("*", *[F.sum(v).over(inside).alias(f"_in_{v}") for v in values])
-
-    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    totals = keyed.groupBy(group, "_bucket").agg(*[F.sum(v).alias(f"_t_{v}") for v in values])
-    offsets = totals.select(
-        group,
-        "_bucket",
-        *[F.coalesce(F.sum(f"_t_{v}").over(before), F.lit(0)).alias(f"_off_{v}") for v in values],
+    by = F.col(order).desc() if descending else F.col(order).asc()
+    keys = [F.col(group), by]
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    placed = storage.materialize(ranged.withColumn("_range", F.spark_partition_id()))
+
+    inside = Window.partitionBy(group, "_range").orderBy(by).rowsBetween(Window.unboundedPreceding, 0)
+    within = placed.select("*", *[F.sum(v).over(inside).alias(f"_in_{v}") for v in values])
+
+    before = Window.partitionBy("_group").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+    sums = placed.groupBy(F.col(group).alias("_group"), F.col("_range").alias("_at")).agg(
+        *[F.sum(v).alias(f"_sum_{v}") for v in values])
+    offsets = sums.select(
+        "_group",
+        "_at",
+        *[F.coalesce(F.sum(f"_sum_{v}").over(before), F.lit(0)).alias(f"_before_{v}") for v in values],
+        *[F.sum(f"_sum_{v}").over(Window.partitionBy("_group")).alias(f"total_{v}") for v in values],
     )
-    joined = within.join(offsets, [group, "_bucket"])
+    joined = within.join(offsets, (F.col("_range") == F.col("_at")) & F.col(group).eqNullSafe(F.col("_group")))
     return joined.select(
-        *[F.col(c) for c in df.columns],
-        *[(F.col(f"_in_{v}") + F.col(f"_off_{v}")).alias(f"cum_{v}") for v in values],
+        *df.columns,
+        *[(F.col(f"_in_{v}") + F.col(f"_before_{v}")).alias(f"cum_{v}") for v in values],
+        *[f"total_{v}" for v in values],
     )

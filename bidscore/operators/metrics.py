@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidscore import storage
-from bidscore.operators.cumulative import bucket_count, running_totals
+from bidscore.operators.cumulative import running_totals
 
 COUNT_COLUMNS = ["tp", "fp", "fn", "tn"]
 METRIC_COLUMNS = ["accuracy", "precision", "recall", "f1", "precision_nonclick", "recall_nonclick",
@@ -114,11 +114,11 @@ def _auc_from_u2() -> Column:
 
 
 def auc_from_counts(counts: DataFrame, group: str = "run_id", probability: str = "probability",
-                    buckets: int | None = None) -> DataFrame:
+                    partitions: int | None = None) -> DataFrame:
     """Exact ROC area per group: P(click scores higher) + half P(tie), over all
     (click, non-click) pairs. Returns group, pairs and auc (null without pairs);
     pairs is null if it exceeds a 64-bit integer."""
-    cum = running_totals(counts, group, probability, ["neg"], buckets=buckets)
+    cum = running_totals(counts, group, probability, ["neg"], partitions=partitions)
     # Twice the Mann-Whitney statistic, kept in exact decimal arithmetic.
     twice = F.col("pos").cast("decimal(38,0)") * (2 * (F.col("cum_neg") - F.col("neg")) + F.col("neg"))
     per = cum.groupBy(group).agg(
@@ -129,18 +129,17 @@ def auc_from_counts(counts: DataFrame, group: str = "run_id", probability: str =
     return per.select(group, F.try_multiply("P", "N").alias("pairs"), _auc_from_u2().alias("auc"))
 
 
-def roc_auc(scored: DataFrame, group: str = "run_id", buckets: int | None = None) -> DataFrame:
+def roc_auc(scored: DataFrame, group: str = "run_id", partitions: int | None = None) -> DataFrame:
     counts = storage.materialize(score_counts(scored, group))
-    return auc_from_counts(counts, group, buckets=buckets)
+    return auc_from_counts(counts, group, partitions=partitions)
 
 
-def evaluate(scored: DataFrame, group: str = "run_id", buckets: int | None = None) -> DataFrame:
+def evaluate(scored: DataFrame, group: str = "run_id", partitions: int | None = None) -> DataFrame:
     """All hold-out metrics per group: counts, ratios, hard-label and score AUC."""
     outcomes = outcome_counts(scored, group)
     counts = with_count_metrics(_counts_from_outcomes(outcomes, group))
-    if buckets is None:
-        buckets = bucket_count(outcomes, group)
-    auc = auc_from_counts(_score_counts_from_outcomes(outcomes, group), group, buckets=buckets).select(group, "auc")
+    scores = storage.materialize(_score_counts_from_outcomes(outcomes, group))
+    auc = auc_from_counts(scores, group, partitions=partitions).select(group, "auc")
     return counts.join(auc, group, "left").select(
         group, "n", *COUNT_COLUMNS, *METRIC_COLUMNS, "auc"
     )
@@ -207,33 +206,30 @@ def threshold_sweep(scored: DataFrame, group: str = "run_id", steps: int = 100)
     )
 
 
-def curve_points(scored: DataFrame, group: str = "run_id", buckets: int | None = None) -> DataFrame:
+def curve_points(scored: DataFrame, group: str = "run_id", partitions: int | None = None) -> DataFrame:
     """ROC and precision-recall points at every distinct probability value."""
     counts = storage.materialize(score_counts(scored, group))
-    cum = running_totals(counts, group, "probability", ["pos", "neg"], descending=True, buckets=buckets)
-    totals = counts.groupBy(group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    j = cum.join(totals, group)
-    return j.select(
+    cum = running_totals(counts, group, "probability", ["pos", "neg"], descending=True, partitions=partitions)
+    return cum.select(
         group,
         F.col("probability").alias("threshold"),
         (F.col("cum_pos") + F.col("cum_neg")).alias("at_or_above"),
-        _div("cum_pos", "P").alias("tpr"),
-        _div("cum_neg", "N").alias("fpr"),
+        _div("cum_pos", "total_pos").alias("tpr"),
+        _div("cum_neg", "total_neg").alias("fpr"),
         _div("cum_pos", "cum_pos + cum_neg").alias("precision"),
     )
 
 
-def lift_by_decile(scored: DataFrame, group: str = "run_id", buckets: int | None = None) -> DataFrame:
+def lift_by_decile(scored: DataFrame, group: str = "run_id", partitions: int | None = None) -> DataFrame:
     """Rows, clicks, click share and lift per score decile (1 = highest scores).
 
     A row's rank is 1 + the rows with strictly higher probability, so ties
     share a rank and a decile.
     """
     counts = storage.materialize(score_counts(scored, group))
-    cum = running_totals(counts, group, "probability", ["cnt"], descending=True, buckets=buckets)
-    totals = counts.groupBy(group).agg(F.sum("pos").alias("P"), F.sum("cnt").alias("n"))
-    j = cum.join(totals, group)
-    ranked = j.withColumn("rank", F.col("cum_cnt") - F.col("cnt") + 1).withColumn(
+    cum = running_totals(counts, group, "probability", ["cnt", "pos"], descending=True, partitions=partitions)
+    named = cum.withColumnsRenamed({"total_pos": "P", "total_cnt": "n"})
+    ranked = named.withColumn("rank", F.col("cum_cnt") - F.col("cnt") + 1).withColumn(
         "decile", F.expr("(10 * rank + n - 1) div n").cast("int")
     )
     g = ranked.groupBy(group, "decile").agg(

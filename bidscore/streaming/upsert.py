@@ -1,48 +1,29 @@
 """A request table keyed by request_id that arriving batches merge into.
 
-The table is Parquet, partitioned into hash buckets of request_id. Merging a
-batch rewrites only the buckets the batch touches: the touched buckets' current
-rows and the batch are reduced to one row per id (first by event time, then
-bid floor, nulls last), written once to the checkpoint folder to cut the
-lineage to the table being replaced, and written back with dynamic partition
-overwrite. Re-applying a batch chooses the same rows again, so it changes
-nothing; the cost of a merge grows with the batch and the buckets it touches,
-not with the whole table.
+A merge only adds files: the batch, reduced to one row per id. Reading reduces
+all batches to one row per id in the same way (first by event time, then bid
+floor, nulls last). No merge rewrites or removes what is there, so one that
+stops half way loses nothing, and batches may be applied again or in any order.
+``compact`` writes the reduced table to a new folder, to go on from there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from bidscore import storage
 from bidscore.operators.dedup import dedup_requests
 
-BUCKET = "bucket"
 
-
-def bucket_of(key: str = "request_id", buckets: int = 64):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str, buckets: int = 64) -> None:
+def merge_batch(spark: SparkSession, batch: DataFrame, table_path: str) -> None:
     """Merge one batch of request rows into the keyed table at ``table_path``."""
-    incoming = batch.withColumn(BUCKET, bucket_of(buckets=buckets))
-    if storage.exists(spark, table_path):
-        touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-        current = spark.read.parquet(table_path).where(F.col(BUCKET).isin(touched))
-        combined = current.unionByName(incoming.select(*current.columns))
-    else:
-        combined = incoming
-    merged = storage.materialize(dedup_requests(combined), "upsert_stage")
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(table_path)
-    )
+    dedup_requests(batch).write.mode("append").parquet(table_path)
 
 
 def read_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged table without its bucket column."""
-    return spark.read.parquet(table_path).drop(BUCKET)
+    """The merged table, one row per request_id."""
+    return dedup_requests(spark.read.parquet(table_path))
+
+
+def compact(spark: SparkSession, table_path: str, new_path: str) -> None:
+    """Write the merged table to ``new_path``, which must not exist yet. The old folder stays as it is."""
+    read_table(spark, table_path).write.mode("errorifexists").parquet(new_path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,7 +82,7 @@ def test_auc_matches_brute_force_with_ties(spark):
             y = 0 if run == "one-class" else int(rng.random() < 0.2 + 0.5 * p)
             data.append((run, i, y, float(y), p))
     df = spark.createDataFrame(data, "run_id string, request_id bigint, label int, prediction double, probability double")
-    got = {r["run_id"]: r["auc"] for r in M.roc_auc(df, buckets=8).collect()}
+    got = {r["run_id"]: r["auc"] for r in M.roc_auc(df, partitions=8).collect()}
     for run in ["many-ties", "few-ties", "one-class"]:
         want = _brute_auc([(y, p) for r, _, y, _, p in data if r == run])
         if want is None:
@@ -93,7 +94,7 @@ def test_auc_matches_brute_force_with_ties(spark):
     assert est["few-ties"] == pytest.approx(got["few-ties"], abs=0.01)
 
 
-def test_running_totals_independent_of_buckets(spark):
+def test_running_totals_independent_of_partitions(spark):
     rng = random.Random(3)
     rows = [(g, float(v), rng.randint(0, 5)) for g in "ab" for v in rng.sample(range(1000), 300)]
     df = spark.createDataFrame(rows, "g string, v double, x bigint")
@@ -104,7 +105,7 @@ def test_running_totals_independent_of_buckets(spark):
             acc += x
             want[(g, v)] = acc
     for b in (1, 4, 64):
-        got = {(r["g"], r["v"]): r["cum_x"] for r in running_totals(df, "g", "v", ["x"], buckets=b).collect()}
+        got = {(r["g"], r["v"]): r["cum_x"] for r in running_totals(df, "g", "v", ["x"], partitions=b).collect()}
         assert got == want
 
 
@@ -140,15 +141,19 @@ def test_compare_repeated_runs(spark, odd_dir):
     assert groups == len(got)
 
 
-@pytest.mark.parametrize("buckets", [2, 3, 5, 17, 100, 1000])
-def test_bucket_lookup_matches_linear_count(spark, buckets):
-    from bidscore.operators.cumulative import _bucketize
-    rng = random.Random(buckets)
-    bounds = sorted(rng.choice([0.0, 0.5, 1.0, rng.random()]) for _ in range(buckets - 1))
-    values = [rng.choice(bounds + [rng.random(), -1.0, 2.0]) for _ in range(300)]
-    df = spark.createDataFrame([(v, bounds) for v in values], "_o double, _bounds array<double>")
-    got = [r["_bucket"] for r in _bucketize(df, buckets).collect()]
-    assert got == [sum(1 for b in bounds if b < v) for v in values]
+def test_running_totals_never_gather_a_group(spark):
+    """Without broadcasts, no shuffle of the plan is on the group alone but that of the small table of range totals."""
+    df = spark.createDataFrame([("a", float(v), 1) for v in range(100)], "g string, v double, x bigint")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        totals = running_totals(df, "g", "v", ["x"], partitions=4)
+        plan = totals._jdf.queryExecution().executedPlan().toString()
+        assert {(r["cum_x"], r["total_x"]) for r in totals.collect()} == {(n, 100) for n in range(1, 101)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(g#" in plan
+    assert not re.search(r"hashpartitioning\(g#\d+, \d+\)", plan)
 
 
 def test_parameter_text_is_plain_decimal(spark):

@@ -6,6 +6,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
 
 from bidscore import schema
 from bidscore.operators.dedup import dedup_requests
@@ -93,11 +95,27 @@ def test_upsert_is_idempotent_and_matches_dedup(spark, tmp_path):
             _row(3, T0, bidfloor=None), _row(3, T0, bidfloor=1.0), _row(4, T0)]
     batches = [rows[:3], rows[3:5], rows[5:]]
     for b in [batches[2], batches[0], batches[1], batches[0]]:
-        upsert.merge_batch(spark, _requests(spark, b), table, buckets=4)
+        upsert.merge_batch(spark, _requests(spark, b), table)
     got = sorted((r["request_id"], r["timestamp"], r["bidfloor"]) for r in upsert.read_table(spark, table).collect())
     want = sorted((r["request_id"], r["timestamp"], r["bidfloor"])
                   for r in dedup_requests(_requests(spark, rows)).collect())
     assert got == want == [(1, T0, 3.0), (2, T0, 1.0), (3, T0, 1.0), (4, T0, 1.0)]
+    upsert.compact(spark, table, str(tmp_path / "compacted"))
+    assert spark.read.parquet(str(tmp_path / "compacted")).count() == 4
+
+
+def test_failed_merge_leaves_the_table_as_it_was(spark, tmp_path):
+    table = str(tmp_path / "table")
+    upsert.merge_batch(spark, _requests(spark, [_row(1, T0), _row(2, T0)]), table)
+    second = _requests(spark, [_row(2, T0 - 5), _row(3, T0)])
+    # Made up for the test: one row of the batch makes its task fail while writing.
+    broken = second.withColumn("publisher", F.when(F.col("request_id") == 3, F.raise_error(F.lit("lost"))).otherwise("p"))
+    with pytest.raises(Exception, match="lost"):
+        upsert.merge_batch(spark, broken, table)
+    assert {(r["request_id"], r["timestamp"]) for r in upsert.read_table(spark, table).collect()} == {(1, T0), (2, T0)}
+    upsert.merge_batch(spark, second, table)
+    assert {(r["request_id"], r["timestamp"]) for r in upsert.read_table(spark, table).collect()} == {
+        (1, T0), (2, T0 - 5), (3, T0)}
 
 
 def test_stream_scoring_equals_batch_delivery(spark, tiny_dir, tmp_path):
