@@ -1,8 +1,8 @@
-"""Command-line entry points: train a click forest from landed JSON files, or
-score landed JSON files with a saved forest.
+"""Command-line entry points: train a click model from landed JSON files, or
+score landed JSON files with a saved model.
 
-    python -m bidscore.cli train <json files...> --name NAME --models DIR [--work DIR]
-    python -m bidscore.cli predict <json files...> --models DIR --output DIR [--name NAME] [--work DIR]
+    python -m bidscore.cli train <json files...> --name NAME --models DIR [--logistic] [--work DIR]
+    python -m bidscore.cli predict <json files...> --models DIR --output DIR [--name NAME] [--first N] [--work DIR]
 
 Submitted with ``spark-submit``, the session comes from the submit settings;
 work folders default to the session's checkpoint folder.
@@ -16,8 +16,9 @@ import sys
 from bidscore import schema, storage
 
 USAGE = (
-    "usage: bidscore.cli train <json files...> --name NAME --models DIR [--work DIR]\n"
-    "       bidscore.cli predict <json files...> --models DIR --output DIR [--name NAME] [--work DIR]"
+    "usage: bidscore.cli train <json files...> --name NAME --models DIR [--logistic] [--work DIR]\n"
+    "       bidscore.cli predict <json files...> --models DIR --output DIR [--name NAME] [--first N] "
+    "[--work DIR]"
 )
 
 
@@ -29,6 +30,8 @@ def parse_args(argv: list[str]) -> argparse.Namespace:
     parser.add_argument("--models", required=True)
     parser.add_argument("--output", default=None)
     parser.add_argument("--work", default=None)
+    parser.add_argument("--logistic", action="store_true")
+    parser.add_argument("--first", type=int, default=None)
     args = parser.parse_args(argv)
     if args.command == "train" and not args.name:
         parser.error("train needs --name, the name to save the model under")
@@ -48,10 +51,10 @@ def main(argv: list[str] | None = None) -> int:
     lines = read_landed_text(spark, args.files)
     work = args.work or storage.work_dir(spark, f"{args.command}-ingest")
     if args.command == "train":
-        result = landing.train_command(spark, lines, args.name, args.models, work)
+        result = landing.train_command(spark, lines, args.name, args.models, work, logistic=args.logistic)
     else:
         result = landing.predict_command(
-            spark, lines, args.name or schema.DEFAULT_MODEL_NAME, args.models, work, args.output
+            spark, lines, args.name or schema.DEFAULT_MODEL_NAME, args.models, work, args.output, args.first
         )
         result = result.groupBy("label").count()
     result.show(truncate=False)

@@ -145,10 +145,18 @@ def train_logistic(spark: SparkSession, tables_dir: str, model_name: str = "logi
                    models_root: str | None = None, log_path: str | None = None,
                    predictions_dir: str | None = None) -> DataFrame:
     """Train the class-weighted logistic model (30 iterations, no penalty, threshold 0.55)."""
+    return train_logistic_on(read_table(spark, tables_dir, "bid_requests"), model_name,
+                             models_root or default_models_root(spark, tables_dir), log_path, predictions_dir)
+
+
+def train_logistic_on(requests: DataFrame, model_name: str, models_root: str, log_path: str | None = None,
+                      predictions_dir: str | None = None) -> DataFrame:
+    """Fit, save, evaluate and log the logistic model on raw request rows; one result row."""
+    spark = requests.sparkSession
     params = MD.LogisticParams()
-    train, test = labelled_split(read_table(spark, tables_dir, "bid_requests"))
+    train, test = labelled_split(requests)
     model = fit_logistic(train, params)
-    MD.save(model, models_root or default_models_root(spark, tables_dir), model_name)
+    MD.save(model, models_root, model_name)
     scored = score_holdout(model, test, params.threshold)
     try:
         result = evaluate_scored(scored)

@@ -205,3 +205,16 @@ def test_predict_command_quarantines_and_writes_per_file(spark, tiny_dir, tmp_pa
                                                             f"{work}/lines/status=quarantined", None))
     assert {r["line_id"]: r["reason"] for r in quarantined.collect()} == {
         2: "bidfloor is not a number", 4: "not valid JSON"}
+
+
+def test_logistic_from_landed_lines_and_bounded_scoring(spark, small_dir, tmp_path):
+    lines = spark.read.parquet(f"{small_dir}/request_log_lines.parquet")
+    models, work, out = (str(tmp_path / d) for d in ("models", "work", "out"))
+    trained = L.train_command(spark, lines.where("file_name like 'landing/train/%'"), "clicks", models, work,
+                              str(tmp_path / "log"), logistic=True).first()
+    assert trained["model"] == "logistic_regression" and trained["test_rows"] > 0
+    new = lines.where("file_name like 'landing/score/%'")
+    scored = L.predict_command(spark, new, "clicks", models, f"{work}-predict", out, first=5)
+    from bidscore.sources import json_lines as JL
+    valid = JL.parse_request_lines(new).where("error is null").select("request_id").collect()
+    assert sorted(r["request_id"] for r in scored.collect()) == sorted(r["request_id"] for r in valid)[:5]
