@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscore import schema
+from bidscore import schema, storage
 
 
 def split_hash(key: str = "request_id", seed: int = schema.SPLIT_SEED) -> Column:
@@ -36,12 +36,10 @@ def limit_rows(df: DataFrame, n: int = 1000, key: str = "request_id") -> DataFra
     return df.orderBy(F.col(key).asc_nulls_last()).limit(n)
 
 
-def assign_row_id(df: DataFrame, column: str = "row_id", eager: bool = True) -> DataFrame:
-    """Add a unique 64-bit id to a keyless table and materialise it once.
+def assign_row_id(df: DataFrame, column: str = "row_id") -> DataFrame:
+    """Add a unique 64-bit id to a keyless table and write it once.
 
     ``monotonically_increasing_id`` depends on partitioning, so the ids are
-    fixed by checkpointing to the session's checkpoint folder; every later read
-    of the result sees the same ids.
+    fixed in a stage table; every later read of the result sees the same ids.
     """
-    with_ids = df.select(F.monotonically_increasing_id().alias(column), "*")
-    return with_ids.checkpoint(eager=eager)
+    return storage.materialize(df.select(F.monotonically_increasing_id().alias(column), "*"), "row_ids")
