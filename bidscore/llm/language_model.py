@@ -1,12 +1,14 @@
-"""Score texts with a bigram language model whose counts sit in Bloom filters.
+"""Score texts with a bigram language model that knows every word and word pair of its corpus.
 
-The corpus's unigrams and bigrams are counted exactly, in buckets of their
-hashes. Counts of words, and of bigrams seen at least twice, then go into two
-filters of fixed size that every worker gets. If the bigrams are too many for
-their filter, the rarest are left to the unigrams until the rest fits. A word's
-probability mixes its share among the followers of the word before with its
-share in the corpus; how much goes to the latter is the share of bigrams that
-the filter leaves out.
+Words and bigrams are counted exactly, in buckets of their hashes; these tables
+grow with the corpus. Every worker gets the most frequent ones in two Bloom
+filters of fixed size. What a text has besides those is looked up in its bucket.
+
+A word's probability mixes its share among the followers of the word before with
+its share in the corpus; how much goes to the latter is the share of bigrams that
+the corpus has only once, which estimates how often a new text has an unknown one.
+So a text's log probability is a sum over words alone and a gain for each known
+bigram, and the two can be looked up in different places.
 
 Next to the model's score each text gets an exact unigram score. The most
 frequent words' counts are sent to all workers for it, up to a fixed number, and
@@ -16,6 +18,7 @@ the other words meet their counts in their buckets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import chain
 
 import numpy as np
@@ -38,6 +41,14 @@ FREQUENT_WORDS = 1 << 18
 BLOCK_WORDS = 400_000
 BUCKET_BYTES = 16 << 20
 BEGIN, END = np.array([1, 2], dtype="uint64")
+#: Rows whose answers are put together at once, as a power of two.
+BLOCK_ROWS = 12
+
+#: In place of a count: it is not known yet.
+OPEN = -1
+#: A bigram of a text (``row``) with a word whose count is still open.
+ASK = np.dtype([("row", "int64"), ("pair", "uint64"), ("before", "uint64"), ("now", "uint64"),
+                ("n_before", "float64"), ("n_now", "float64")])
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
@@ -54,12 +65,24 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
                 first, size, texts = at + 1, 0, []
 
 
-def packed_by_bucket(keys: np.ndarray, values: np.ndarray, buckets: int) -> list[tuple[int, bytes, bytes]]:
-    bucket = part_of(keys, buckets)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(1, buckets))
-    parts = zip(np.split(keys[order], cuts), np.split(values[order], cuts))
-    return [(b, k.tobytes(), v.tobytes()) for b, (k, v) in enumerate(parts) if len(k)]
+def packed(places: np.ndarray, *arrays: np.ndarray) -> list[tuple]:
+    """(place, bytes of each array's values there) for every place that occurs."""
+    order = np.argsort(places, kind="stable")
+    found, starts = np.unique(places[order], return_index=True)
+    parts = zip(*(np.split(values[order], starts[1:]) for values in arrays))
+    return [(place, *(part.tobytes() for part in each)) for place, each in zip(found.tolist(), parts)]
+
+
+def joined(parts: pd.Series, kind: str | np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(parts), kind)
+
+
+def looked_up(keys: np.ndarray, counts: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The count of each wanted key, 0 for one that is not among the sorted ``keys``."""
+    if not len(keys):
+        return np.zeros(len(wanted), dtype="int64")
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, counts[at], 0)
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -68,33 +91,27 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def count_ngrams(texts: DataFrame, buckets: int) -> DataFrame:
-    """(length, bucket, keys, counts, total, once): all words, and the bigrams seen twice or more.
-
-    ``total`` and ``once`` cover all n-grams of the bucket: how often they occur, and how many do so only once.
-    """
+    """(length, bucket, keys, counts): all words and bigrams, each bucket's keys in order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, words, starts in blocks(batches):
             inside = np.ones(len(words), dtype=bool)
             inside[starts] = False
             for length, keys in ((1, mixed(words[inside])), (2, run_hashes(words, 2)[inside[1:]])):
-                found = packed_by_bucket(*np.unique(keys, return_counts=True), buckets)
+                keys, counts = np.unique(keys, return_counts=True)
+                found = packed(part_of(keys, buckets), keys, counts)
                 frame = pd.DataFrame(found, columns=["bucket", "keys", "counts"])
                 frame.insert(0, "length", length)
                 yield pa.RecordBatch.from_pandas(frame.astype({"length": "int32", "bucket": "int32"}), preserve_index=False)
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         length = int(group["length"].iloc[0])
-        keys, counts = summed(np.frombuffer(b"".join(group["keys"]), "uint64"),
-                              np.frombuffer(b"".join(group["counts"]), "int64"))
-        kept = counts >= length
-        return pd.DataFrame([(length, int(group["bucket"].iloc[0]), keys[kept].tobytes(), counts[kept].tobytes(),
-                              int(counts.sum()), int((counts == 1).sum()))],
-                            columns=["length", "bucket", "keys", "counts", "total", "once"])
+        keys, counts = summed(joined(group["keys"], "uint64"), joined(group["counts"], "int64"))
+        return pd.DataFrame([(int(group["length"].iloc[0]), int(group["bucket"].iloc[0]), keys.tobytes(), counts.tobytes())],
+                            columns=["length", "bucket", "keys", "counts"])
 
-    return texts.mapInArrow(count, "length int, bucket int, keys binary, counts binary").groupBy(
-        "length", "bucket").applyInPandas(
-        merge, "length int, bucket int, keys binary, counts binary, total long, once long")
+    columns = "length int, bucket int, keys binary, counts binary"
+    return texts.mapInArrow(count, columns).groupBy("length", "bucket").applyInPandas(merge, columns)
 
 
 def histogram(counted: DataFrame) -> pd.DataFrame:
@@ -155,7 +172,92 @@ def frequent_counts(counted: DataFrame, least: int) -> tuple[np.ndarray, np.ndar
     return keys[order], np.frombuffer(b"".join(bytes(row["counts"]) for row in rows), "int64")[order]
 
 
-SCORED = "row long, id long, held_out boolean, n_tokens long, known long, logs double, score double"
+SUMS = "row long, id long, held_out boolean, n_tokens long, known long, logs double, gain double"
+PAIR_ASKS = "bucket int, keys binary, rows binary, odds binary, words binary"
+
+
+@dataclass
+class Mixture:
+    """How a word's two shares are mixed, from the corpus's tokens, distinct words and bigrams seen once."""
+
+    tokens: int
+    kinds: int
+    once: int
+
+    @property
+    def unseen(self) -> float:
+        return (self.once + 1) / (self.tokens + 1)
+
+    def odds(self, before: np.ndarray, now: np.ndarray) -> np.ndarray:
+        """What a bigram's count is multiplied with to give its part of the probability over that of the word alone."""
+        ratio = (1 - self.unseen) / self.unseen * (self.tokens + self.kinds + 1)
+        return ratio / (np.maximum(before, 1.0) * (np.maximum(now, 0) + 1.0))
+
+
+def look_up_words(asked: DataFrame, words: DataFrame, buckets: int, mixture: Mixture) -> DataFrame:
+    """Find the open word counts of (bucket, asks), first the word before's, and ask for the bigrams (``PAIR_ASKS``)."""
+
+    def place(asks: np.ndarray, name: str) -> np.ndarray:
+        # A known word may be very frequent, so only open ones choose the bucket.
+        return part_of(np.where(asks[f"n_{name}"] == OPEN, asks[name], asks["pair"]), buckets)
+
+    def answered(asked: pd.DataFrame, table: pd.DataFrame, name: str) -> tuple[np.ndarray, np.ndarray]:
+        asks = joined(asked["asks"], ASK).copy()
+        still_open = asks[f"n_{name}"] == OPEN
+        asks[f"n_{name}"][still_open] = looked_up(
+            joined(table["keys"], "uint64"), joined(table["counts"], "int64"), asks[name][still_open])
+        return asks, still_open
+
+    def before(asked: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+        asks, _ = answered(asked, table, "before")
+        return pd.DataFrame(packed(place(asks, "now"), asks), columns=["bucket", "asks"])
+
+    def now(asked: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+        asks, was_open = answered(asked, table, "now")
+        odds = mixture.odds(asks["n_before"], asks["n_now"]).astype("float32")
+        found = packed(part_of(asks["pair"], buckets), asks["pair"], asks["row"], odds,
+                       np.where(was_open, asks["n_now"], OPEN).astype("int64"))
+        return pd.DataFrame(found, columns=["bucket", "keys", "rows", "odds", "words"])
+
+    table = words.groupBy("bucket")
+    first = asked.groupBy("bucket").cogroup(table).applyInPandas(before, "bucket int, asks binary")
+    return first.groupBy("bucket").cogroup(table).applyInPandas(now, PAIR_ASKS)
+
+
+def look_up(asked: DataFrame, table: DataFrame, length: int) -> DataFrame:
+    """(block, rows, known, logs, gain): sums of what rows ask for, words (1) for the unigram score or bigrams (2)."""
+
+    def answer(asked: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+        counts = looked_up(joined(table["keys"], "uint64"), joined(table["counts"], "int64"), joined(asked["keys"], "uint64"))
+        none = np.zeros(len(counts))
+        if length == 1:
+            values = counts > 0, np.log10(counts + 1), none
+        else:
+            gain = np.log10(1 + joined(asked["odds"], "float32") * counts.astype("float64"))
+            values = none, none, gain + np.log10(np.maximum(joined(asked["words"], "int64"), 0) + 1)
+        rows, *found = sums(joined(asked["rows"], "int64"), *values)
+        return pd.DataFrame(packed(rows >> BLOCK_ROWS, rows, *found), columns=["block", "rows", "known", "logs", "gain"])
+
+    return asked.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInPandas(
+        answer, "block long, rows binary, known binary, logs binary, gain binary")
+
+
+def sums(rows: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct rows, and each array's sums over them."""
+    owners, place = np.unique(rows, return_inverse=True)
+    return owners, *(np.bincount(place, each, len(owners)) for each in values)
+
+
+def by_row(answers: DataFrame) -> DataFrame:
+    """(row, more_known, more_logs, more_gain) from the blocks' answers of all buckets."""
+
+    def together(group: pd.DataFrame) -> pd.DataFrame:
+        rows, known, logs, gain = sums(joined(group["rows"], "int64"),
+                                       *(joined(group[name], "float64") for name in ("known", "logs", "gain")))
+        return pd.DataFrame({"row": rows, "more_known": known.astype("int64"), "more_logs": logs, "more_gain": gain})
+
+    return answers.groupBy("block").applyInPandas(
+        together, "row long, more_known long, more_logs double, more_gain double")
 
 
 def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -178,82 +280,91 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
 
     spread = histogram(counted)
     words, pairs = spread[spread["length"] == 1], spread[spread["length"] == 2]
-    entries = pairs["ngrams"] * (1 + pairs["power"])
-    least_pair = 2 ** smallest_power(pairs, entries, 8 * FILTER_BYTES // BITS_FOR_ENTRY)
-    least_word = 2 ** smallest_power(words, words["ngrams"] * (1 + STEPS[1] * words["power"]),
-                                     8 * FILTER_BYTES // BITS_FOR_ENTRY)
-    tokens, kinds = int(words["occurrences"].sum()), int(words["ngrams"].sum())
-    stored = int(pairs["occurrences"][2 ** pairs["power"] >= least_pair].sum())
-    unseen = 1 - stored / (tokens + 1)
+    mixture = Mixture(int(words["occurrences"].sum()), int(words["ngrams"].sum()),
+                      int(pairs["ngrams"][pairs["power"] == 0].sum()))
+    limit = 8 * FILTER_BYTES // BITS_FOR_ENTRY
+    least_pair = 2 ** smallest_power(pairs, pairs["ngrams"] * (1 + STEPS[2] * pairs["power"]), limit)
+    least_word = 2 ** smallest_power(words, words["ngrams"] * (1 + STEPS[1] * words["power"]), limit)
+    # A word that is missing where all words are has the count 0.
+    other_word = 0 if least_word == 1 else OPEN
     shared = spark.sparkContext.broadcast((
         fill_filter(counted, 1, least_word, buckets), fill_filter(counted, 2, least_pair, buckets),
         frequent_counts(counted, 2 ** smallest_power(words, words["ngrams"], FREQUENT_WORDS)),
     ))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_words, of_pairs, (frequent, frequency) = shared.value
+        frequent_words, frequent_pairs, (frequent, frequency) = shared.value
         next_row = TaskContext.get().partitionId() << 40
         for batch, sequence, starts in blocks(batches):
             inside = np.ones(len(sequence), dtype=bool)
             inside[starts] = False
-            number = np.cumsum(~inside) - 1
-            kinds_here, place = np.unique(mixed(sequence), return_inverse=True)
-            # Begin marks are never counted as words; there is one for each end.
-            counts = of_words.counts(kinds_here)
-            begin, end = np.searchsorted(kinds_here, mixed(np.array([BEGIN, END])))
-            counts[begin] = counts[end]
-            word = counts[place]
             follows = inside[1:]
-            before, now = word[:-1][follows], word[1:][follows]
-            together = np.minimum(of_pairs.counts(run_hashes(sequence, 2)[follows]), before)
-            chance = unseen * (now + 1) / (tokens + kinds + 1) + (1 - unseen) * together / np.maximum(before, 1)
-            owner = number[1:][follows]
-            at = np.searchsorted(frequent, kinds_here)
-            at = np.minimum(at, max(len(frequent) - 1, 0))
-            exact = np.where(frequent[at] == kinds_here, frequency[at], 0) if len(frequent) else np.zeros(len(at))
-            count = exact[place][1:][follows]
+            owner = (np.cumsum(~inside) - 1)[1:][follows]
+            # Begin marks are never counted as words; there is one for each end.
+            kinds_here, place = np.unique(mixed(np.where(sequence == BEGIN, END, sequence)), return_inverse=True)
+            exact = looked_up(frequent, frequency, kinds_here)
+            counts = exact.astype("float64")
+            counts[exact == 0] = frequent_words.counts(kinds_here[exact == 0])
+            counts[counts < least_word] = other_word
+            counts[exact > 0] = exact[exact > 0]
+            before, now = place[:-1][follows], place[1:][follows]
+            n_before, n_now, n_exact = counts[before], counts[now], exact[now]
+            pair = run_hashes(sequence, 2)[follows]
+            word_open = (n_before == OPEN) | (n_now == OPEN)
+            possible = (n_before > 0) & (n_now > 0)
+            together = np.zeros(len(pair))
+            together[possible] = np.minimum(frequent_pairs.counts(pair[possible]), n_before[possible])
+            together[together < least_pair] = 0
+            odds = mixture.odds(n_before, n_now)
             texts_here = batch.num_rows
             rows_here = next_row + np.arange(texts_here)
             next_row += texts_here
             summed_up = {
                 "row": pa.array(rows_here), "id": batch.column("id"), "held_out": batch.column("held_out"),
                 "n_tokens": pa.array(np.bincount(owner, minlength=texts_here)),
-                "known": pa.array(np.bincount(owner, count > 0, texts_here).astype("int64")),
-                "logs": pa.array(np.bincount(owner, np.log10(count + 1), texts_here)),
-                "score": pa.array(np.bincount(owner, np.log10(chance), texts_here)),
+                "known": pa.array(np.bincount(owner, n_exact > 0, texts_here).astype("int64")),
+                "logs": pa.array(np.bincount(owner, np.log10(n_exact + 1), texts_here)),
+                "gain": pa.array(np.bincount(
+                    owner, np.log10((1 + odds * together) * (np.maximum(n_now, 0) + 1)), texts_here)),
             }
-            empty = {"bucket": pa.int32(), "keys": pa.binary(), "rows": pa.binary()}
+            empty = {"bucket": pa.int32(), "keys": pa.binary(), "rows": pa.binary(), "odds": pa.binary(),
+                     "words": pa.binary(), "asks": pa.binary()}
+
+            def asking(names: list[str], found: list[tuple]) -> pa.RecordBatch:
+                values = dict(zip(names, zip(*found)))
+                return pa.RecordBatch.from_pydict({c: pa.nulls(len(found), a.type) for c, a in summed_up.items()} | {
+                    c: pa.array(values[c], t) if c in values else pa.nulls(len(found), t) for c, t in empty.items()})
+
             yield pa.RecordBatch.from_pydict(summed_up | {c: pa.nulls(texts_here, t) for c, t in empty.items()})
-            rare = count == 0
-            found = packed_by_bucket(kinds_here[place][1:][follows][rare], rows_here[owner[rare]], buckets)
-            columns = list(zip(*found)) or [(), (), ()]
-            yield pa.RecordBatch.from_pydict(
-                {c: pa.nulls(len(found), a.type) for c, a in summed_up.items()}
-                | {c: pa.array(values, t) for (c, t), values in zip(empty.items(), columns)})
-
-    def look_up(asked: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
-        if asked.empty or table.empty:
-            return pd.DataFrame({"row": [], "known": [], "logs": []}).astype({"row": "int64", "known": "int64"})
-        keys, counts = (np.frombuffer(table[c].iloc[0], "uint64").astype(t) for c, t in (("keys", "uint64"), ("counts", "int64")))
-        wanted = np.frombuffer(b"".join(asked["keys"]), "uint64")
-        at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-        hit = keys[at] == wanted
-        owners, place = np.unique(np.frombuffer(b"".join(asked["rows"]), "int64")[hit], return_inverse=True)
-        return pd.DataFrame({"row": owners, "known": np.bincount(place, minlength=len(owners)),
-                             "logs": np.bincount(place, np.log10(counts[at[hit]] + 1), len(owners))})
-
-    scored = stages.write("scored", rows.mapInArrow(score, SCORED + ", bucket int, keys binary, rows binary"))
-    asked = scored.where("bucket is not null").select("bucket", "keys", "rows")
-    table = counted.where("length = 1").select("bucket", "keys", "counts")
-    rare = asked.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInPandas(
-        look_up, "row long, known long, logs double")
-    local = scored.where("row is not null").select("row", "id", "held_out", "n_tokens", "known", "logs", "score")
-    exact = local.join(
-        rare.groupBy("row").agg(F.sum("known").alias("more"), F.sum("logs").alias("more_logs")), "row", "left")
-    return exact.select(
+            rare = n_exact == 0
+            yield asking(["bucket", "keys", "rows"], packed(
+                part_of(kinds_here[now[rare]], buckets), kinds_here[now[rare]], rows_here[owner[rare]]))
+            rare = possible & (together == 0) & (least_pair > 1)
+            yield asking(["bucket", "keys", "rows", "odds", "words"], packed(
+                part_of(pair[rare], buckets), pair[rare], rows_here[owner[rare]], odds[rare].astype("float32"),
+                np.full(rare.sum(), OPEN)))
+            asks = np.empty(word_open.sum(), ASK)
+            for name, values in (("row", rows_here[owner]), ("pair", pair), ("before", kinds_here[before]),
+                                 ("now", kinds_here[now]), ("n_before", n_before), ("n_now", n_now)):
+                asks[name] = values[word_open]
+            first = np.where(asks["n_before"] == OPEN, asks["before"], asks["pair"])
+            yield asking(["bucket", "asks"], packed(part_of(first, buckets), asks))
+
+    scored = stages.write("scored", rows.mapInArrow(score, f"{SUMS}, {PAIR_ASKS}, asks binary"))
+    words_table, pairs_table = (counted.where(F.col("length") == n).select("bucket", "keys", "counts") for n in (1, 2))
+    answers = look_up(scored.where("keys is not null and odds is null").select("bucket", "keys", "rows"), words_table, 1)
+    if least_pair > 1 or least_word > 1:
+        asked = scored.where("odds is not null").select("bucket", "keys", "rows", "odds", "words")
+        if least_word > 1:
+            asks = scored.where("asks is not null").select("bucket", "asks")
+            asked = asked.unionByName(look_up_words(asks, words_table, buckets, mixture))
+        answers = answers.unionByName(look_up(asked, pairs_table, 2))
+    local = scored.where("row is not null").select("row", "id", "held_out", "n_tokens", "known", "logs", "gain")
+    whole = local.join(by_row(answers), "row", "left").fillna(0, ["more_known", "more_logs", "more_gain"])
+    size = F.col("n_tokens") * float(np.log10(mixture.tokens + mixture.kinds + 1))
+    return whole.select(
         F.col("id").alias(id_column), "held_out", "n_tokens",
-        (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
-         - F.col("n_tokens") * float(np.log10(tokens + kinds + 1))).alias("base_score"),
-        "score")
+        (F.col("known") + F.col("more_known")).alias("n_known"),
+        F.lit(mixture.tokens).cast("long").alias("train_tokens"),
+        (F.col("logs") + F.col("more_logs") - size).alias("base_score"),
+        (F.col("gain") + F.col("more_gain") + F.col("n_tokens") * float(np.log10(mixture.unseen)) - size).alias("score"))

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import os
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from bidscore.llm import bpe_codec, licences, token_counts
+from bidscore.llm import bpe_codec, language_model, licences, token_counts
 from bidscore.llm.balanced_shards import balanced_shards
 from bidscore.llm.byte_pairs import BytePairs
 from bidscore.llm.exact_copies import mark_exact_copies
@@ -146,6 +147,26 @@ def test_scores_match_exact_unigram_counts(docs):
     assert all(row.n_tokens == len(texts[row.doc_id]) + 1 for row in rows)
 
 
+@pytest.mark.parametrize(("filter_bytes", "frequent_words"), [(8, 1 << 18), (8, 5), (1 << 16, 5)])
+def test_scores_know_every_word_and_bigram(docs, monkeypatch, filter_bytes, frequent_words):
+    monkeypatch.setattr(language_model, "FILTER_BYTES", filter_bytes)
+    monkeypatch.setattr(language_model, "FREQUENT_WORDS", frequent_words)
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 100_000)
+    texts = [(row.doc_id, ["</s>", *(row.text or "").encode().lower().split(), "</s>"])
+             for row in docs.where("doc_id < 10 or doc_id > 12").collect()]
+    pairs = Counter(pair for i, text in texts if i % 4 != 1 for pair in zip(text, text[1:]))
+    words = Counter(word for i, text in texts if i % 4 != 1 for word in text[1:])
+    tokens, once = words.total(), sum(n == 1 for n in pairs.values())
+    unseen = (once + 1) / (tokens + 1)
+    expected = {i: sum(math.log10(unseen * (words[b] + 1) / (tokens + len(words) + 1)
+                                  + (1 - unseen) * pairs[a, b] / max(words[a], 1)) for a, b in zip(text, text[1:]))
+                for i, text in texts}
+    rows = score_texts(docs.where("doc_id < 10 or doc_id > 12"), F.col("doc_id") % 4 == 1).collect()
+    # A filter rounds its counts, bigrams' by a factor of up to 1.5; one too small for any n-gram leaves all exact.
+    near = {"rel": 1e-6} if filter_bytes == 8 else {"rel": 0.05, "abs": math.log10(1.5)}
+    assert {row.doc_id: row.score for row in rows} == pytest.approx(expected, **near)
+
+
 def test_junk_is_far_from_every_language(spark):
     rows = [(i, "en", prose(i, 300)) for i in range(40)] + [(40, None, "#### 0101 %%% " * 100), (41, "en", None)]
     table = spark.createDataFrame(rows, "doc_id long, lang string, text string")
