@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from bidscore.llm.columns import packed, quoted, unpacked
 
 COMMON_WORDS = 40
-MAX_LANGUAGES = 50
 MIN_CHARS, MAX_CHAR_DISTANCE = 200, 0.25
 MIN_WORDS, MAX_WORD_DISTANCE = 100, 0.36
 KEPT_COUNTS = 400_000
@@ -80,30 +79,52 @@ def language_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class References:
-    """Per language, the shares of character classes, and of common words with all other words as the last."""
+    """Per language, the shares of character classes, and of common words with all other words as the last.
+
+    Languages have few common words in common, so each word only has the languages in which it is one, and its
+    shares there.
+    """
 
     languages: list[str]
     classes: np.ndarray
     common: dict[bytes, int]
-    words: np.ndarray
+    owners: list[np.ndarray]
+    shares: list[np.ndarray]
 
     @classmethod
-    def learned(cls, docs: DataFrame, common_words: int = COMMON_WORDS, languages: int = MAX_LANGUAGES) -> References:
-        """From documents with (lang, text); at most ``languages`` languages, those with most text."""
+    def learned(cls, docs: DataFrame, common_words: int = COMMON_WORDS) -> References:
+        """From documents with (lang, text), for every language."""
         counts = language_counts(docs.where("lang is not null and text is not null"))
         is_class = F.col("word").rlike("^class [0-9]$")
         first = F.row_number().over(Window.partitionBy("lang", is_class).orderBy(F.desc("n"), "word"))
         top = counts.withColumn("place", first).where(is_class | (F.col("place") <= common_words))
         sized = top.groupBy("lang").agg(F.sum("n").alias("size"), F.collect_list(F.struct("word", "n")).alias("top"))
-        rows = sized.orderBy(F.desc("size"), "lang").limit(languages).collect()
+        rows = sized.orderBy(F.desc("size"), "lang").collect()
         found = [{word: n for word, n in row.top} for row in rows]
         vocabulary = sorted({word for each in found for word in each if not word.startswith("class ")})
         classes = np.array([[each.get(f"class {k}", 0) for k in range(CLASSES)] for each in found], dtype=float)
-        words = np.array([[each.get(word, 0) for word in vocabulary] for each in found], dtype=float)
-        # Every word is followed by a blank or a line end, near enough to size the share of the other words.
-        others = np.maximum(classes[:, 3:5].sum(1) - words.sum(1), 1) if found else np.zeros(0)
-        return cls([row.lang for row in rows], classes, {word.encode(): i for i, word in enumerate(vocabulary)},
-                   np.column_stack([words.reshape(len(found), -1), others]))
+        common = {word: i for i, word in enumerate(vocabulary)}
+        entries: list[list[tuple[int, float]]] = [[] for _ in range(len(common) + 1)]
+        for language, each in enumerate(found):
+            words = {common[word]: n for word, n in each.items() if word in common}
+            # Every word is followed by a blank or a line end, near enough to size the share of the other words.
+            words[len(common)] = max(classes[language, 3:5].sum() - sum(words.values()), 1)
+            for word, n in words.items():
+                entries[word].append((language, n / sum(words.values())))
+        return cls([row.lang for row in rows], classes, {word.encode(): i for word, i in common.items()},
+                   [np.array([language for language, _ in each], dtype="int64") for each in entries],
+                   [np.array([share for _, share in each]) for each in entries])
+
+    def word_distances(self, counts: np.ndarray) -> np.ndarray:
+        """``js_distance`` of a text's common words from every language; only words that both have lower it from 1."""
+        present = np.flatnonzero(counts)
+        if not len(present):
+            return np.ones(len(self.languages))
+        owners = np.concatenate([self.owners[word] for word in present])
+        q = np.concatenate([self.shares[word] for word in present])
+        p = np.repeat(counts[present] / counts.sum(), [len(self.owners[word]) for word in present])
+        terms = p * np.log2(p / (p + q)) + q * np.log2(q / (p + q))
+        return np.sqrt(np.clip(1 + np.bincount(owners, terms, len(self.languages)) / 2, 0, 1))
 
 
 def js_distance(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
@@ -141,7 +162,7 @@ def measures(text: str, references: References) -> tuple:
     place = references.common.get
     common = np.bincount([place(w, len(references.common)) for w in raw.lower().split()],
                          minlength=len(references.common) + 1)
-    char_distance, word_distance = js_distance(classes, references.classes), js_distance(common, references.words)
+    char_distance, word_distance = js_distance(classes, references.classes), references.word_distances(common)
     letters = len(text) - sum(map(text.count, " \t\n\v\f\r"))
     best = int(word_distance.argmin()) if references.languages else None
     far = best is not None and (

@@ -175,6 +175,13 @@ def test_junk_is_far_from_every_language(spark):
     assert repeated_words(b"a b c x a b c".split()) == 6
 
 
+def test_every_language_has_a_reference(spark):
+    rows = [(f"l{i}", " ".join(f"{word}{i}" for word in prose(i, 150).split())) for i in range(70)]
+    table = spark.createDataFrame(rows, "lang string, text string")
+    judged = judge_by_language(table, References.learned(table)).collect()
+    assert all(row.near_a_language and row.nearest_language == row.lang for row in judged)
+
+
 def test_empty_tables_give_empty_results(docs):
     none = docs.where("doc_id = -5")
     for result in (mark_exact_copies(none), similar_components(none), balanced_shards(none, 3), mix_sources(none),
