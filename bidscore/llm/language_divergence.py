@@ -49,17 +49,14 @@ def class_counts(text: bytes) -> np.ndarray:
 
 
 def language_counts(docs: DataFrame) -> DataFrame:
-    """(lang, word, n) over all documents of (lang, text); a class of characters is the word ``"class <k>"``.
-
-    A word that a task meets only once is left out: it is not a common one.
-    """
+    """(lang, word, n) over all documents of (lang, text); a class of characters is the word ``"class <k>"``."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words: defaultdict[str, Counter[bytes]] = defaultdict(Counter)
         classes: defaultdict[str, np.ndarray] = defaultdict(lambda: np.zeros(CLASSES))
 
         def taken() -> pd.DataFrame:
-            rows = [(lang, w.decode(), n) for lang, found in words.items() for w, n in found.items() if n > 1]
+            rows = [(lang, w.decode(), n) for lang, found in words.items() for w, n in found.items()]
             rows += [(lang, f"class {k}", int(n)) for lang, found in classes.items() for k, n in enumerate(found)]
             words.clear()
             classes.clear()
@@ -97,7 +94,9 @@ class References:
         counts = language_counts(docs.where("lang is not null and text is not null"))
         is_class = F.col("word").rlike("^class [0-9]$")
         first = F.row_number().over(Window.partitionBy("lang", is_class).orderBy(F.desc("n"), "word"))
-        top = counts.withColumn("place", first).where(is_class | (F.col("place") <= common_words))
+        # The first limit holds for all rows, so Spark can cut each task's words before they meet.
+        top = counts.withColumn("place", first).where(F.col("place") <= max(common_words, CLASSES)).where(
+            is_class | (F.col("place") <= common_words))
         sized = top.groupBy("lang").agg(F.sum("n").alias("size"), F.collect_list(F.struct("word", "n")).alias("top"))
         rows = sized.orderBy(F.desc("size"), "lang").collect()
         found = [{word: n for word, n in row.top} for row in rows]

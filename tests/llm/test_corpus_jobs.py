@@ -15,7 +15,7 @@ from bidscore.llm import bpe_codec, language_model, licences, token_counts
 from bidscore.llm.balanced_shards import balanced_shards
 from bidscore.llm.byte_pairs import BytePairs
 from bidscore.llm.exact_copies import mark_exact_copies
-from bidscore.llm.language_divergence import References, judge_by_language, repeated_words
+from bidscore.llm.language_divergence import References, judge_by_language, language_counts, repeated_words
 from bidscore.llm.language_model import score_texts
 from bidscore.llm.severity import SeverityModel, severity, severity_model
 from bidscore.llm.similar_sets import similar_components
@@ -175,6 +175,12 @@ def test_junk_is_far_from_every_language(spark):
     assert repeated_words(b"a b c x a b c".split()) == 6
 
 
+def test_references_do_not_depend_on_partitions(spark):
+    table = spark.createDataFrame([("en", f"once {word}") for word in WORDS], "lang string, text string")
+    found = [{(r.word, r.n) for r in language_counts(table.repartition(n)).collect()} for n in (1, len(WORDS))]
+    assert ("once", len(WORDS)) in found[0] and found[0] == found[1]
+
+
 def test_every_language_has_a_reference(spark):
     rows = [(f"l{i}", " ".join(f"{word}{i}" for word in prose(i, 150).split())) for i in range(70)]
     table = spark.createDataFrame(rows, "lang string, text string")
