@@ -145,14 +145,26 @@ def evaluate(scored: DataFrame, group: str = "run_id", partitions: int | None =
     )
 
 
-def approx_auc(scored: DataFrame, group: str = "run_id", resolution: int = 1 << 16) -> DataFrame:
-    """ROC area per group from probabilities rounded to 1/resolution.
+def approx_auc(scored: DataFrame, group: str = "run_id", halvings: int = 8) -> DataFrame:
+    """ROC area per group from 2 ** halvings bins with about equally many rows of the group.
 
-    Each group reduces to at most resolution + 1 bins before the single
-    bounded window, so the cost is one cheap aggregate. Only pairs whose
-    probabilities fall in the same bin but differ are misjudged (as ties).
+    The bin borders are quantiles of the group's own probabilities, and each
+    border is a bin of its own, so a frequent value never shares one. Only pairs
+    whose probabilities fall in the same bin but differ are misjudged (as ties);
+    that moves the area by 1 / 2 ** halvings at most, besides the quantiles' error.
     """
-    binned = scored.withColumn("_bin", F.round(F.col("probability") * resolution).cast("int"))
+    rows = storage.materialize(scored.where(F.col("label").isNotNull() & F.col("probability").isNotNull()).select(
+        group, "label", "probability"))
+    shares = [k / 2 ** halvings for k in range(1, 2 ** halvings)]
+    borders = rows.groupBy(F.col(group).alias("_group")).agg(
+        F.percentile_approx("probability", shares, 10_000).alias("_borders"))
+    # A binary search for the number of borders below the probability.
+    steps = F.array(*(F.lit(2 ** k) for k in reversed(range(halvings))))
+    below = F.aggregate(steps, F.lit(0), lambda found, step: found + F.when(
+        F.get("_borders", found + step - 1) < F.col("probability"), step).otherwise(0))
+    placed = rows.join(borders, F.col(group).eqNullSafe(F.col("_group"))).withColumn("_below", below)
+    on_border = F.coalesce(F.get("_borders", F.col("_below")) == F.col("probability"), F.lit(False))
+    binned = placed.withColumn("_bin", 2 * F.col("_below") + on_border.cast("int"))
     counts = score_counts(binned, group, probability="_bin")
     w = Window.partitionBy(group).orderBy("_bin").rowsBetween(Window.unboundedPreceding, 0)
     cum = counts.withColumn("cum_neg", F.sum("neg").over(w))

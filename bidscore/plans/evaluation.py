@@ -148,7 +148,7 @@ ROC_AUC_BY_SCORE_SQL = f"WITH {_DISTINCT}, {_AUC} SELECT run_id, pairs, auc FROM
 
 
 def approx_roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cheap ROC area estimate per run from binned probabilities."""
+    """Cheap ROC area estimate per run from probabilities binned by the run's quantiles."""
     return M.approx_auc(_scores(spark, tables_dir))
 
 

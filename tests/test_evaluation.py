@@ -94,6 +94,15 @@ def test_auc_matches_brute_force_with_ties(spark):
     assert est["few-ties"] == pytest.approx(got["few-ties"], abs=0.01)
 
 
+def test_approx_auc_tells_close_scores_apart(spark):
+    rows = [("tiny", int(i >= 1900), 1e-6 + i * 1e-12) for i in range(2000)]
+    rows += [("tied", int(i % 3 == 0), 1e-6 if i % 2 else 1e-6 + (i % 3 == 0) * 1e-9) for i in range(2000)]
+    df = spark.createDataFrame(rows, "run_id string, label int, probability double")
+    est = {r["run_id"]: r["auc_est"] for r in M.approx_auc(df).collect()}
+    for run in ["tiny", "tied"]:
+        assert est[run] == pytest.approx(_brute_auc([(y, p) for r, y, p in rows if r == run]), abs=0.01)
+
+
 def test_running_totals_independent_of_partitions(spark):
     rng = random.Random(3)
     rows = [(g, float(v), rng.randint(0, 5)) for g in "ab" for v in rng.sample(range(1000), 300)]
