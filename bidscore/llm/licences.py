@@ -1,9 +1,10 @@
 """Recognise licences by their sentences.
 
-A text is cut into sentences, and each normalised sentence that a licence or a
-licence notice is known to contain gets that sentence's identifier. The sequence
-of identifiers is then matched against ordered rules, one or more per licence:
-at each place the longest rule that fits names the licence.
+Wherever a text has the words of a sentence that a licence or a licence notice
+is known to contain, it gets that sentence's identifier, whatever the line breaks
+and punctuation. The sequence of identifiers is then matched against ordered
+rules, one or more per licence: at each place the longest rule that fits names
+the licence.
 """
 
 from __future__ import annotations
@@ -42,6 +43,9 @@ SENTENCES = {
     "apache-2-notice": "Licensed under the Apache License, Version 2.0 (the \"License\");",
     "apache-2-comply": "you may not use this file except in compliance with the License.",
     "gpl-3-work": "This work is licensed under the GNU General Public License, version 3.",
+    "gpl-3-work-later": "This work is licensed under the GNU General Public License, version 3 or later.",
+    "gpl-3-work-option": "This work is licensed under the GNU General Public License, version 3, or (at your option) "
+                         "any later version.",
     "gpl-free": "This program is free software:",
     "gpl-3-later": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
                    "published by the Free Software Foundation, either version 3 of the License, or (at your option) "
@@ -49,12 +53,34 @@ SENTENCES = {
     "gpl-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
                  "published by the Free Software Foundation;",
     "gpl-2-later": "either version 2 of the License, or (at your option) any later version.",
+    "gpl-2-only": "you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 "
+                  "as published by the Free Software Foundation",
+    "gpl-2-only-of": "you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                     "published by the Free Software Foundation; version 2 of the License",
+    "lgpl-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as "
+                  "published by the Free Software Foundation;",
+    "gpl-2.1-later": "either version 2.1 of the License, or (at your option) any later version.",
+    "version-3-later": "either version 3 of the License, or (at your option) any later version.",
+    "agpl-terms": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as "
+                  "published by the Free Software Foundation,",
+    "epl-1": "made available under the terms of the Eclipse Public License v1.0",
+    "epl-2": "made available under the terms of the Eclipse Public License 2.0",
+    "epl-2-v": "made available under the terms of the Eclipse Public License v. 2.0",
+    "epl-2-v2": "made available under the terms of the Eclipse Public License v2.0",
     "mpl-2-notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense": "This is free and unencumbered software released into the public domain.",
     "cc-by-4": "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "cc-by-sa-4": "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    "cc-by-nc-4": "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    "cc-by-nd-4": "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    "cc-by-nc-sa-4": "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    "cc-by-nc-nd-4": "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
     "cc-by-4-short": "Licensed under CC BY 4.0.",
     "cc-by-sa-4-short": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc-4-short": "Licensed under CC BY-NC 4.0.",
+    "cc-by-nd-4-short": "Licensed under CC BY-ND 4.0.",
+    "cc-by-nc-sa-4-short": "Licensed under CC BY-NC-SA 4.0.",
+    "cc-by-nc-nd-4-short": "Licensed under CC BY-NC-ND 4.0.",
     "cc0": "To the extent possible under law, the author has waived all copyright and related rights to this work.",
     "all-rights": "All rights reserved.",
 }
@@ -71,22 +97,42 @@ RULES = [
     ("Apache-2.0", ["apache-2-notice"]),
     ("Apache-2.0", ["apache-2-notice", "apache-2-comply"]),
     ("GPL-3.0-only", ["gpl-3-work"]),
+    ("GPL-3.0-or-later", ["gpl-3-work-later"]),
+    ("GPL-3.0-or-later", ["gpl-3-work-option"]),
+    ("GPL-3.0-or-later", ["gpl-3-later"]),
     ("GPL-3.0-or-later", ["gpl-free", "gpl-3-later"]),
+    ("GPL-2.0-or-later", ["gpl-terms", "gpl-2-later"]),
+    ("GPL-2.0-only", ["gpl-2-only"]),
+    ("GPL-2.0-only", ["gpl-2-only-of"]),
+    ("LGPL-2.1-or-later", ["lgpl-terms", "gpl-2.1-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-terms", "version-3-later"]),
+    ("AGPL-3.0-or-later", ["agpl-terms", "version-3-later"]),
+    ("EPL-1.0", ["epl-1"]),
+    ("EPL-2.0", ["epl-2"]),
+    ("EPL-2.0", ["epl-2-v"]),
+    ("EPL-2.0", ["epl-2-v2"]),
     ("GPL-2.0-or-later", ["gpl-free", "gpl-terms", "gpl-2-later"]),
     ("MPL-2.0", ["mpl-2-notice"]),
     ("Unlicense", ["unlicense"]),
     ("CC-BY-4.0", ["cc-by-4"]),
     ("CC-BY-4.0", ["cc-by-4-short"]),
+    ("CC-BY-SA-4.0", ["cc-by-sa-4"]),
     ("CC-BY-SA-4.0", ["cc-by-sa-4-short"]),
+    ("CC-BY-NC-4.0", ["cc-by-nc-4"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-4-short"]),
+    ("CC-BY-ND-4.0", ["cc-by-nd-4"]),
+    ("CC-BY-ND-4.0", ["cc-by-nd-4-short"]),
+    ("CC-BY-NC-SA-4.0", ["cc-by-nc-sa-4"]),
+    ("CC-BY-NC-SA-4.0", ["cc-by-nc-sa-4-short"]),
+    ("CC-BY-NC-ND-4.0", ["cc-by-nc-nd-4"]),
+    ("CC-BY-NC-ND-4.0", ["cc-by-nc-nd-4-short"]),
     ("CC0-1.0", ["cc0"]),
     ("all-rights-reserved", ["all-rights"]),
 ]
 
-#: Every sentence above has one of these; a text without any is not cut up.
-MARKERS = ("licen", "copyright", "permi", "redistribut", "free ", "rights reserved")
+#: Every sentence above has one of these words or parts of words; a text without any is not searched.
+MARKERS = ("licen", "copyright", "permi", "redistribut", "free", "reserved")
 
-BREAK = re.compile(r"(?<=[.;:!?])(?<!\bv\.)\s+|\n\s*\n")
 WORDS = re.compile(r"[^\W_]+")
 
 
@@ -99,28 +145,24 @@ class LicenceRules:
 
     def __init__(self, sentences: dict[str, str] = SENTENCES, rules: list[tuple[str, list[str]]] = RULES):
         self.known = {normalised(text): name for name, text in sentences.items()}
-        self.longest = max((len(text.split()) for text in self.known), default=0)
         self.rules = sorted(rules, key=lambda rule: -len(rule[1]))
 
     def sentence_ids(self, text: str) -> list[str]:
-        """Identifiers of the known sentences, in order.
-
-        A sentence may go over several lines, and may follow lines that have no
-        full stop, so it is looked for from every line on.
-        """
+        """Identifiers of the known sentences, in order; of those that overlap, the first and longest."""
         if not any(marker in text.lower() for marker in MARKERS):
             return []
-        found = []
-        for piece in BREAK.split(text):
-            lines = [normalised(line) for line in piece.split("\n")]
-            name, tail = None, ""
-            for line in reversed(lines):
-                tail = f"{line} {tail}".strip()
-                if tail.count(" ") >= self.longest:
-                    break
-                name = self.known.get(tail) or name
-            if name:
+        words = f" {normalised(text)} "
+        places = []
+        for sentence, name in self.known.items():
+            at = words.find(f" {sentence} ")
+            while at >= 0:
+                places.append((at, -len(sentence), name))
+                at = words.find(f" {sentence} ", at + 1)
+        found, end = [], 0
+        for at, size, name in sorted(places):
+            if at >= end:
                 found.append(name)
+                end = at + 1 - size
         return found
 
     def licences(self, ids: list[str]) -> list[str]:

@@ -130,6 +130,20 @@ def test_licence_rules_find_their_own_sentences():
     assert rules.sentence_ids("The licence plate was free of charge.") == []
 
 
+@pytest.mark.parametrize(("text", "expected"), [
+    ("x = 1  # Licensed under the MIT License\nimport os", ["MIT"]),
+    ("Copyright 2020 Foo Inc, all rights reserved.", ["all-rights-reserved"]),
+    ("# Licensed under the Apache License,\n# Version 2.0 (the \"License\"); you may not", ["Apache-2.0"]),
+    ("This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+     "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
+     "option) any later version.", ["LGPL-2.1-or-later"]),
+    ("This work is licensed under the GNU General Public License, version 3 or later", ["GPL-3.0-or-later"]),
+])
+def test_licences_are_found_inside_lines(text, expected):
+    rules = licences.LicenceRules()
+    assert rules.licences(rules.sentence_ids(text)) == expected
+
+
 def test_severity_finds_held_out_toxic_texts(spark):
     rows = [(i, prose(i, 60) + (" vile wretch" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
