@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 DEFAULT_ORDER = ("timestamp", "bidfloor")
 
 
-def preference(order: Sequence[str] = DEFAULT_ORDER) -> list[Column]:
-    return [F.col(c).asc_nulls_last() for c in order]
+def preference(order: Sequence[str | Column] = DEFAULT_ORDER) -> list[Column]:
+    return [c if isinstance(c, Column) else F.col(c).asc_nulls_last() for c in order]
 
 
-def first_per_key(df: DataFrame, key: str = "request_id", order: Sequence[str] = DEFAULT_ORDER) -> DataFrame:
+def first_per_key(df: DataFrame, key: str = "request_id", order: Sequence[str | Column] = DEFAULT_ORDER) -> DataFrame:
     """One row per key: the first under ``order`` ascending with nulls last."""
     w = Window.partitionBy(key).orderBy(*preference(order))
     return df.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")

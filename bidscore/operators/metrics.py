@@ -145,6 +145,23 @@ def evaluate(scored: DataFrame, group: str = "run_id", partitions: int | None =
     )
 
 
+def evaluate_at(scored: DataFrame, thresholds: Sequence[float], group: str = "run_id",
+                partitions: int | None = None) -> DataFrame:
+    """``evaluate`` for several thresholds at once: a row is a predicted click at each
+    threshold below its probability. The score AUC is computed once per group."""
+    scores = storage.materialize(score_counts(scored, group))
+    auc = auc_from_counts(scores, group, partitions=partitions).select(group, "auc")
+    at_each = scores.withColumn("threshold", F.explode(F.array(*[F.lit(float(t)) for t in thresholds])))
+    click = F.col("probability") > F.col("threshold")
+    counts = at_each.groupBy(group, "threshold").agg(
+        F.sum("cnt").alias("n"),
+        *[F.sum(F.when(called, F.col(side)).otherwise(0)).alias(name)
+          for name, called, side in [("tp", click, "pos"), ("fp", click, "neg"), ("fn", ~click, "pos"),
+                                     ("tn", ~click, "neg")]],
+    )
+    return with_count_metrics(counts).join(auc, group, "left")
+
+
 def approx_auc(scored: DataFrame, group: str = "run_id", halvings: int = 8) -> DataFrame:
     """ROC area per group from 2 ** halvings bins with about equally many rows of the group.
 

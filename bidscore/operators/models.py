@@ -17,10 +17,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bidscore import schema
-from bidscore.operators.layout import by_request
-from bidscore.storage import checkpoint_root, exists
+from bidscore import schema, versions
 from bidscore.operators.features import feature_stages
+from bidscore.operators.layout import by_request
+from bidscore.storage import checkpoint_root
 
 LABEL_CLASS = "label_class"
 WEIGHT_COL = "classWeightCol"
@@ -109,24 +109,41 @@ def training_frame(labelled: DataFrame) -> DataFrame:
     return labelled.where(F.col("label").isNotNull()).withColumn(LABEL_CLASS, F.col("label").cast("double"))
 
 
-def fit(train: DataFrame, estimator, features: FeatureSpec | None = None) -> PipelineModel:
+def fit_encoder(train: DataFrame, features: FeatureSpec | None = None) -> PipelineModel:
+    """The fitted feature stages: raw request columns to a vector, with the means of ``train`` for missing values."""
+    imputer, encode, assemble = (features or FeatureSpec()).stages()
+    return PipelineModel(stages=[imputer.fit(train), encode, assemble])
+
+
+def feature_rows(encoder: PipelineModel, rows: DataFrame) -> DataFrame:
+    """request_id, the feature vector, the label and the weight, if there is one, of each row."""
+    weight = [WEIGHT_COL] if WEIGHT_COL in rows.columns else []
+    return encoder.transform(rows).select("request_id", "features", LABEL_CLASS, *weight)
+
+
+def fit_vectors(vectors: DataFrame, estimator, partitions: int | None = None):
+    """Fit ``estimator`` on feature rows, which are dealt out by request id and cached for its passes."""
+    checkpoint_root(vectors.sparkSession)
+    data = by_request(vectors, partitions).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return estimator.fit(data)
+    finally:
+        data.unpersist()
+
+
+def fit(train: DataFrame, estimator, features: FeatureSpec | None = None,
+        partitions: int | None = None) -> PipelineModel:
     """Fit feature stages and the estimator on ``train`` (raw columns + label_class).
 
-    The imputer is fitted first; features are then assembled once and only the
+    The encoder is fitted first; features are then assembled once and only the
     (features, label, weight) rows are cached for the estimator's passes, so
     the cleaning expressions are not re-evaluated on every training pass. The
     result is one ``PipelineModel``: imputer, SQL encoders, assembler, model.
+    ``partitions`` is how many tasks share the training rows; it defaults to the
+    session's number of shuffle partitions.
     """
-    features = features or FeatureSpec()
-    checkpoint_root(train.sparkSession)
-    imputer, encode, assemble = features.stages()
-    prefix = PipelineModel(stages=[imputer.fit(train), encode, assemble])
-    keep = ["features", LABEL_CLASS] + ([WEIGHT_COL] if WEIGHT_COL in train.columns else [])
-    data = by_request(prefix.transform(train).select("request_id", *keep)).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return PipelineModel(stages=[*prefix.stages, estimator.fit(data)])
-    finally:
-        data.unpersist()
+    encoder = fit_encoder(train, features)
+    return PipelineModel(stages=[*encoder.stages, fit_vectors(feature_rows(encoder, train), estimator, partitions)])
 
 
 def click_probability(model_output: DataFrame) -> DataFrame:
@@ -153,20 +170,25 @@ def model_path(models_root: str, name: str) -> str:
 
 
 def save(model: PipelineModel, models_root: str, name: str) -> str:
-    path = model_path(models_root, name)
-    model.write().overwrite().save(path)
+    """Save a model under ``name``. An earlier model of that name can be loaded until the new one is complete."""
+    folder = model_path(models_root, name)
+    path = versions.new_version(folder)
+    model.save(path)
+    versions.publish(SparkSession.active(), folder, path)
     return path
 
 
-def load(models_root: str, name: str) -> PipelineModel:
-    return PipelineModel.load(model_path(models_root, name))
-
-
 def load_if_saved(models_root: str, name: str) -> PipelineModel | None:
     """The saved model of that name, or None where nothing is saved. A damaged model raises."""
-    if not exists(SparkSession.active(), model_path(models_root, name)):
-        return None
-    return load(models_root, name)
+    path = versions.published(SparkSession.active(), model_path(models_root, name))
+    return PipelineModel.load(path) if path else None
+
+
+def load(models_root: str, name: str) -> PipelineModel:
+    model = load_if_saved(models_root, name)
+    if model is None:
+        raise FileNotFoundError(f"no model is saved as {model_path(models_root, name)}")
+    return model
 
 
 def classifier(model: PipelineModel):

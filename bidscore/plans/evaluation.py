@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from bidscore.operators import experiment_log as X
 from bidscore.operators import metrics as M
+from bidscore.operators.clean import code_columns_sql
+from bidscore.operators.segments import quality_by_segment
+from bidscore.plans import sql_text as S
 from bidscore.sources.tables import read_table
 
 
@@ -319,3 +322,32 @@ SELECT first(params) AS params, CAST(count(*) AS INTEGER) AS runs, list_sort(lis
        min(auc_hard) AS min_auc_hard, max(auc_hard) AS max_auc_hard
 FROM j GROUP BY model, forest, logistic, features HAVING count(*) >= 2
 """
+
+
+SEGMENT_FEATURES = ["appOrSite", "os", "size", "type", "media", "exchange"]
+
+
+def holdout_quality_by_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which kinds of requests each run finds clicks for: hold-out quality per category code of the request."""
+    codes = code_columns_sql()
+    coded = read_table(spark, tables_dir, "bid_requests").select(
+        "request_id", *[F.expr(codes[feature]).alias(feature) for feature in SEGMENT_FEATURES])
+    return quality_by_segment(_scores(spark, tables_dir), coded, SEGMENT_FEATURES)
+
+
+_SEGMENTS = " UNION ".join(
+    f"SELECT request_id, '{feature}' AS feature, {code} AS code FROM bid_requests" for feature, code in [
+        ("appOrSite", S.app_or_site_code()), ("os", S.os_code()), ("size", S.orientation_code()),
+        ("type", S.type_code()), ("media", S.media_code()), ("exchange", S.exchange_code())])
+HOLDOUT_QUALITY_BY_SEGMENT_SQL = f"""
+WITH {_DISTINCT}, seg AS ({_SEGMENTS}),
+     c AS (SELECT run_id, feature, code, count(*) AS n,
+                  count(*) FILTER (WHERE label = 1 AND prediction = 1.0) AS tp,
+                  count(*) FILTER (WHERE label = 0 AND prediction = 1.0) AS fp,
+                  count(*) FILTER (WHERE label = 1 AND prediction = 0.0) AS fn,
+                  count(*) FILTER (WHERE label = 0 AND prediction = 0.0) AS tn
+           FROM d JOIN seg USING (request_id) WHERE label IS NOT NULL GROUP BY 1, 2, 3)
+SELECT *, CASE WHEN tp + fp > 0 THEN tp / CAST(tp + fp AS DOUBLE) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / CAST(tp + fn AS DOUBLE) END AS recall
+FROM c
+"""

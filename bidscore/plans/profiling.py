@@ -15,7 +15,8 @@ from bidscore import schema
 from bidscore.functions import encoders as enc
 from bidscore.operators import clean as C
 from bidscore.plans import sql_text as S
-from bidscore.sources.tables import read_table
+from bidscore.sources.json_lines import field_inventory
+from bidscore.sources.tables import read_table, results_dir
 
 PROFILED = ["exchange", "publisher", "media", "appOrSite", "bidfloor", "timestamp", "type", "size", "os",
             "interests", "label"]
@@ -132,9 +133,17 @@ def register_cleaned_view(spark: SparkSession, tables_dir: str, name: str = VIEW
     return spark.sql(f"DESCRIBE TABLE {name}")
 
 
+def view_schema_dir(spark: SparkSession, tables_dir: str) -> str:
+    return results_dir(spark, tables_dir, "bid_requests", f"schemas/{VIEW_NAME}")
+
+
 def sql_on_cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clicks and click rate per OS code, asked in SQL of the cleaned view."""
-    register_cleaned_view(spark, tables_dir)
+    """Clicks and click rate per OS code, asked in SQL of the cleaned view.
+
+    The view's schema is kept as a table, in the folder that ``view_schema_dir`` names.
+    """
+    register_cleaned_view(spark, tables_dir).coalesce(1).write.mode("overwrite").parquet(
+        view_schema_dir(spark, tables_dir))
     return spark.sql(
         f"""
         SELECT os, count(*) AS rows, count_if(label = 1) AS clicks, count_if(label IS NULL) AS null_labels,
@@ -152,3 +161,21 @@ SELECT os, count(*) AS rows, count(*) FILTER (WHERE label = 1) AS clicks,
        END AS click_rate
 FROM (SELECT {S.os_code()} AS os, {S.label_code()} AS label FROM bid_requests) GROUP BY os
 """
+
+
+def json_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fields that the landed files hold, with the kinds of their values, per folder."""
+    return field_inventory(read_table(spark, tables_dir, "request_log_lines"))
+
+
+JSON_FIELD_INVENTORY_SQL = """
+WITH o AS (SELECT line_id, file_name, line FROM request_log_lines
+           WHERE json_valid(line) AND json_type(CASE WHEN json_valid(line) THEN line END) = 'OBJECT'),
+     f AS (SELECT line_id, file_name, line, unnest(json_keys(line)) AS field FROM o),
+     v AS (SELECT line_id, file_name, field, json_extract(line, '$."' || field || '"') AS value FROM f)
+SELECT regexp_extract(file_name, '^(.*)/', 1) AS folder, field,
+       CASE json_type(value) WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string'
+            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' WHEN 'DOUBLE' THEN 'decimal' ELSE 'integer' END AS kind,
+       count(DISTINCT line_id) AS lines
+FROM v GROUP BY 1, 2, 3
+"""

@@ -9,9 +9,12 @@ model parameters.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import uuid
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import replace
+from functools import partial, reduce
 from itertools import product
 
 from pyspark import StorageLevel
@@ -29,20 +32,23 @@ from bidscore.operators import metrics as M
 from bidscore.operators import models as MD
 from bidscore.operators.sampling import holdout_split
 from bidscore.plans import sql_text as S
-from bidscore.sources.tables import read_table
+from bidscore.sources.tables import read_table, results_dir
 
 RESULT_COLUMNS = ["test_rows", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall", "f1", "auc_hard", "auc"]
 RESULT_DDL = ("test_rows bigint, tp bigint, fp bigint, fn bigint, tn bigint, accuracy double, precision double, "
               "recall double, f1 double, auc_hard double, auc double")
 
 
-def default_models_root(spark: SparkSession, tables_dir: str | None = None) -> str:
-    """The model folder of one training table folder, so models trained on
-    different data never replace each other."""
+def default_models_root(spark: SparkSession, tables_dir: str | None = None, table: str = "bid_requests") -> str:
+    """Where models trained on this folder's request log, or on another of its tables, are kept.
+
+    The folder's name stands for the table's files as they are now. Once they
+    change, models of the old files are no longer found, and models of
+    different data never replace each other.
+    """
     if tables_dir is None:
         return storage.stable_dir(spark, "models")
-    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
-    return storage.stable_dir(spark, f"models/{digest}")
+    return results_dir(spark, tables_dir, table, "models")
 
 
 def labelled_split(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -51,13 +57,47 @@ def labelled_split(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     return holdout_split(labelled)
 
 
+def result_row(metrics: Row | None) -> Row:
+    """The result columns of one evaluation; without labelled rows, zero counts and undefined metrics."""
+    if metrics is None:
+        return Row(**{k: (0 if k in ("test_rows", "tp", "fp", "fn", "tn") else None) for k in RESULT_COLUMNS})
+    return Row(**{"test_rows": metrics["n"], **{k: metrics[k] for k in RESULT_COLUMNS if k != "test_rows"}})
+
+
 def evaluate_scored(scored: DataFrame) -> Row:
     """Metrics of one scored hold-out (request_id, label, prediction, probability)."""
-    m = M.evaluate(scored.withColumn("run_id", F.lit("run"))).first()
-    if m is None:
-        # No labelled test rows: zero counts, undefined metrics.
-        return Row(**{k: (0 if k in ("test_rows", "tp", "fp", "fn", "tn") else None) for k in RESULT_COLUMNS})
-    return Row(**{"test_rows": m["n"], **{k: m[k] for k in RESULT_COLUMNS if k != "test_rows"}})
+    return evaluate_together({"run": scored})["run"]
+
+
+def evaluate_together(scored: dict[str, DataFrame]) -> dict[str, Row]:
+    """Metrics of several scored hold-outs by name, from a single job over all of them."""
+    every = reduce(DataFrame.unionByName, [
+        rows.select("label", "probability", "prediction", F.lit(name).alias("run_id")) for name, rows in scored.items()])
+    found = {row["run_id"]: row for row in M.evaluate(every).collect()}
+    return {name: result_row(found.get(name)) for name in scored}
+
+
+@contextmanager
+def shared_features(requests: DataFrame, weighted: bool = False, partitions: int | None = None
+                    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Feature rows of the training and the test side, computed once and kept while several models are fitted on them."""
+    storage.checkpoint_root(requests.sparkSession)
+    train, test = labelled_split(requests)
+    if weighted:
+        train = C.with_class_weights(train, C.click_share(train, MD.LABEL_CLASS), MD.LABEL_CLASS, MD.WEIGHT_COL)
+    encoder = MD.fit_encoder(train)
+    sides = [MD.by_request(MD.feature_rows(encoder, train), partitions).persist(StorageLevel.MEMORY_AND_DISK),
+             MD.feature_rows(encoder, test).persist(StorageLevel.MEMORY_AND_DISK)]
+    try:
+        yield sides[0], sides[1]
+    finally:
+        for side in sides:
+            side.unpersist()
+
+
+def score_features(model, test: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """label, probability and prediction of feature rows, by a fitted estimator."""
+    return MD.score(model, test, threshold, keep=[F.col(MD.LABEL_CLASS).cast("int").alias("label")])
 
 
 def score_holdout(model, test: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -151,7 +191,11 @@ def train_logistic(spark: SparkSession, tables_dir: str, model_name: str = "logi
 
 def train_logistic_on(requests: DataFrame, model_name: str, models_root: str, log_path: str | None = None,
                       predictions_dir: str | None = None) -> DataFrame:
-    """Fit, save, evaluate and log the logistic model on raw request rows; one result row."""
+    """Fit, save, evaluate and log the logistic model on raw request rows; one result row.
+
+    The hold-out's labels and predictions go to a CSV folder, ``predictions_dir``
+    or ``holdout_predictions`` beside the model, in place of earlier ones.
+    """
     spark = requests.sparkSession
     params = MD.LogisticParams()
     train, test = labelled_split(requests)
@@ -160,7 +204,7 @@ def train_logistic_on(requests: DataFrame, model_name: str, models_root: str, lo
     scored = score_holdout(model, test, params.threshold)
     try:
         result = evaluate_scored(scored)
-        out = predictions_dir or storage.work_dir(spark, "logistic_holdout_predictions")
+        out = predictions_dir or f"{MD.model_path(models_root, model_name)}/holdout_predictions"
         scored.select("label", "prediction").write.mode("overwrite").csv(out, header=True)
     finally:
         scored.unpersist()
@@ -182,7 +226,7 @@ def logistic_intercept(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "term string, slot int, value double")
 
 
-def _parallel(tasks, parallelism: int):
+def run_parallel(tasks, parallelism: int):
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(lambda t: t(), tasks))
 
@@ -193,38 +237,23 @@ FOREST_GRID = {"impurity": ["entropy"], "max_depth": [8, 9, 10], "num_trees": [4
 
 def forest_grid_search(spark: SparkSession, tables_dir: str, grid: dict | None = None, parallelism: int = 4,
                        log_path: str | None = None) -> DataFrame:
-    """Fit and evaluate the forest at every grid point on one shared, cached hold-out.
+    """Fit and evaluate the forest at every grid point on one shared hold-out.
 
+    All fits use the same feature rows, and all models are evaluated in one job.
     Grid points are fitted concurrently (each fit is itself a distributed job),
     as Spark's own tuning estimators do with their ``parallelism`` setting.
     """
     grid = grid or FOREST_GRID
-    train, test = labelled_split(read_table(spark, tables_dir, "bid_requests"))
-    train = MD.by_request(train).persist(StorageLevel.MEMORY_AND_DISK)
-    test = test.persist(StorageLevel.MEMORY_AND_DISK)
     points = [MD.ForestParams(impurity=i, max_depth=d, num_trees=t, max_bins=b)
               for i, d, t, b in product(grid["impurity"], grid["max_depth"], grid["num_trees"], grid["max_bins"])]
-
-    def run(p: MD.ForestParams):
-        def task():
-            model = fit_forest(train, p)
-            scored = score_holdout(model, test)
-            try:
-                result = evaluate_scored(scored)
-            finally:
-                scored.unpersist()
-            entry = log_entry(new_run_id("rf-grid"), "random_forest", p.text(), schema.FEATURE_SLOTS, result)
-            return entry, Row(impurity=p.impurity, max_depth=p.max_depth, num_trees=p.num_trees,
-                              max_bins=p.max_bins, **result.asDict())
-        return task
-
-    try:
-        done = _parallel([run(p) for p in points], parallelism)
-    finally:
-        train.unpersist()
-        test.unpersist()
-    log_runs(spark, log_path, [e for e, _ in done])
-    rows = [r for _, r in done]
+    with shared_features(read_table(spark, tables_dir, "bid_requests")) as (train, test):
+        models = run_parallel([partial(MD.forest_estimator(p).fit, train) for p in points], parallelism)
+        results = evaluate_together({p.text(): score_features(m, test) for p, m in zip(points, models)})
+    log_runs(spark, log_path, [
+        log_entry(new_run_id("rf-grid"), "random_forest", p.text(), schema.FEATURE_SLOTS, results[p.text()])
+        for p in points])
+    rows = [Row(impurity=p.impurity, max_depth=p.max_depth, num_trees=p.num_trees, max_bins=p.max_bins,
+                **results[p.text()].asDict()) for p in points]
     return spark.createDataFrame(
         rows, "impurity string, max_depth int, num_trees int, max_bins int, test_rows bigint, tp bigint, fp bigint, "
               "fn bigint, tn bigint, accuracy double, precision double, recall double, f1 double, auc_hard double, "
@@ -236,42 +265,23 @@ LOGISTIC_GRID = {"max_iter": [30, 120], "reg_param": [0.0, 0.03], "threshold": [
 
 def logistic_grid_search(spark: SparkSession, tables_dir: str, grid: dict | None = None, parallelism: int = 4,
                          log_path: str | None = None) -> DataFrame:
-    """Fit the weighted logistic model per (iterations, penalty); every threshold
-    re-uses the same fit and the same scored hold-out."""
+    """Fit the weighted logistic model per (iterations, penalty) on shared feature
+    rows. All thresholds of a fit use the same scored hold-out and score AUC."""
     grid = grid or LOGISTIC_GRID
-    train, test = labelled_split(read_table(spark, tables_dir, "bid_requests"))
-    train = MD.by_request(train).persist(StorageLevel.MEMORY_AND_DISK)
-    test = test.persist(StorageLevel.MEMORY_AND_DISK)
-
-    def run(max_iter: int, reg: float):
-        def task():
-            model = fit_logistic(train, MD.LogisticParams(max_iter=max_iter, reg_param=reg))
-            scored = score_holdout(model, test)
-            out = []
-            try:
-                for t in grid["threshold"]:
-                    at_t = scored.withColumn(
-                        "prediction", F.when(F.col("probability") > F.lit(float(t)), 1.0).otherwise(0.0)
-                    )
-                    result = evaluate_scored(at_t)
-                    p = MD.LogisticParams(max_iter=max_iter, reg_param=reg, threshold=t)
-                    entry = log_entry(new_run_id("lr-grid"), "logistic_regression", p.text(), schema.FEATURE_SLOTS,
-                                      result)
-                    out.append((entry, Row(max_iter=max_iter, reg_param=float(reg), threshold=float(t),
-                                           **result.asDict())))
-            finally:
-                scored.unpersist()
-            return out
-        return task
-
-    try:
-        nested = _parallel([run(m, r) for m, r in product(grid["max_iter"], grid["reg_param"])], parallelism)
-    finally:
-        train.unpersist()
-        test.unpersist()
-    log_runs(spark, log_path, [e for rows in nested for e, _ in rows])
+    fits = [MD.LogisticParams(max_iter=m, reg_param=float(r)) for m, r in product(grid["max_iter"], grid["reg_param"])]
+    thresholds = [float(t) for t in grid["threshold"]]
+    with shared_features(read_table(spark, tables_dir, "bid_requests"), weighted=True) as (train, test):
+        models = run_parallel([partial(MD.logistic_estimator(p).fit, train) for p in fits], parallelism)
+        scored = reduce(DataFrame.unionByName, [
+            score_features(m, test).withColumn("run_id", F.lit(p.text())) for p, m in zip(fits, models)])
+        found = {(r["run_id"], r["threshold"]): r for r in M.evaluate_at(scored, thresholds).collect()}
+    points = [(replace(p, threshold=t), result_row(found.get((p.text(), t)))) for p in fits for t in thresholds]
+    log_runs(spark, log_path, [
+        log_entry(new_run_id("lr-grid"), "logistic_regression", p.text(), schema.FEATURE_SLOTS, result)
+        for p, result in points])
     return spark.createDataFrame(
-        [r for rows in nested for _, r in rows],
+        [Row(max_iter=p.max_iter, reg_param=p.reg_param, threshold=p.threshold, **result.asDict())
+         for p, result in points],
         "max_iter int, reg_param double, threshold double, test_rows bigint, tp bigint, fp bigint, fn bigint, "
         "tn bigint, accuracy double, precision double, recall double, f1 double, auc_hard double, auc double")
 

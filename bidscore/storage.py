@@ -12,9 +12,11 @@ Two kinds of folders, both on storage that every executor sees:
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,6 +47,21 @@ def stable_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/bidscore/{purpose}"
 
 
+def source_key(spark: SparkSession, *paths: str) -> str:
+    """A short key of the files under ``paths`` as they are now: other or changed files give another key.
+
+    Results kept in a folder of that name are never taken for those of newer
+    data. Spark lists the files and reads none of them.
+    """
+    key = hashlib.sha1()
+    for path in paths:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+        state = files.agg(F.count("*"), F.sum("length"), F.max("modificationTime").cast("double"),
+                          F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))).first()
+        key.update(repr((path.rstrip("/"), *state)).encode())
+    return key.hexdigest()[:12]
+
+
 def file_system(spark: SparkSession, path: str):
     """The Hadoop file system and path object of ``path``."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)

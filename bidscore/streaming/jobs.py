@@ -7,14 +7,18 @@ arrived and stop (the default), resuming from its checkpoint on the next run.
 
 from __future__ import annotations
 
+import datetime as dt
+import time
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bidscore import schema
 from bidscore.functions import encoders as enc
+from bidscore.plans.scoring import delivery_rows
 from bidscore.sources import csv_io
 from bidscore.sources.json_lines import parse_request_lines
 from bidscore.streaming.common import (
@@ -80,6 +84,44 @@ def score_requests(spark: SparkSession, model: PipelineModel, source_dir: str, o
     return _trigger(writer, available_now).queryName("score_requests").start()
 
 
+BATCH_REPORT_DDL = "started_at timestamp, input_rows bigint, duration_ms bigint, batch_id bigint"
+
+
+def score_requests_with_report(spark: SparkSession, model: PipelineModel, source_dir: str, output_dir: str,
+                               report_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
+                               available_now: bool = True, threshold: float = 0.5) -> StreamingQuery:
+    """Score arriving requests as ``score_requests`` does, and keep a report of every batch.
+
+    Each batch writes its scored rows and then its own row of the report, both
+    under its batch id. A batch that runs again after a stop replaces what it
+    wrote before, so no request is delivered or counted twice. The rows are
+    counted while they are written.
+    """
+    requests = parquet_stream(spark, source_dir, UNLABELED_SCHEMA, max_files_per_trigger)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        started, clock = dt.datetime.now(dt.timezone.utc), time.perf_counter()
+        taken = Observation("input")
+        delivered = csv_io.csv_safe(delivery_rows(model, batch.observe(taken, F.count("*").alias("rows")), threshold))
+        delivered.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite").options(
+            **csv_io.WRITE_OPTIONS).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").csv(output_dir)
+        elapsed = max(1, round(1000 * (time.perf_counter() - clock)))
+        if taken.get["rows"]:
+            row = batch.sparkSession.createDataFrame(
+                [(started, taken.get["rows"], elapsed)], BATCH_REPORT_DDL.rpartition(",")[0])
+            write_batch_partition(row.coalesce(1), batch_id, report_dir)
+
+    writer = requests.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
+    return _trigger(writer, available_now).queryName("score_requests_with_report").start()
+
+
+def read_batch_report(spark: SparkSession, report_dir: str) -> DataFrame:
+    """One row per batch that took in requests: when it began, how many, how long until they were written, and the rate."""
+    report = spark.read.schema(BATCH_REPORT_DDL).parquet(report_dir)
+    return report.select("batch_id", "started_at", "input_rows", "duration_ms",
+                         (1000 * F.col("input_rows") / F.col("duration_ms")).alias("rows_per_second"))
+
+
 def event_time(col: str = "timestamp"):
     return F.timestamp_seconds(F.col(col))
 

@@ -200,7 +200,7 @@ def test_predict_command_quarantines_and_writes_per_file(spark, tiny_dir, tmp_pa
     scored = L.predict_command(spark, lines, "tiny", models, work, out)
     assert sorted(r["request_id"] for r in scored.collect()) == [1, 3]
     assert sorted(n for n in os.listdir(out) if n.startswith("input_file=")) == [
-        "input_file=a.json", "input_file=b.json"]
+        "input_file=landing~2Fscore~2Fa.json", "input_file=landing~2Fscore~2Fb.json"]
     quarantined = JL.read_quarantine(spark, JL.IngestResult(f"{work}/lines/status=valid",
                                                             f"{work}/lines/status=quarantined", None))
     assert {r["line_id"]: r["reason"] for r in quarantined.collect()} == {

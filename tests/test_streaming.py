@@ -138,3 +138,38 @@ def test_stream_scoring_equals_batch_delivery(spark, tiny_dir, tmp_path):
     key = ["label", "request_id", "size", "impid"]
     assert sorted(map(tuple, streamed.select(*key).collect()), key=repr) == sorted(
         map(tuple, batch.select(*key).collect()), key=repr)
+
+
+def test_scoring_report_survives_restart(spark, tiny_dir, tmp_path, monkeypatch):
+    from bidscore.operators import models as MD
+    from bidscore.plans import training as T
+    from bidscore.plans.scoring import SCORED_CSV_SCHEMA
+    from bidscore.sources import csv_io
+    train, _ = T.labelled_split(spark.read.parquet(f"{tiny_dir}/bid_requests.parquet"))
+    model = T.fit_forest(train, MD.ForestParams(num_trees=2, max_depth=2))
+    requests = spark.read.parquet(f"{tiny_dir}/unlabeled_requests.parquet")
+    src, out, report, ckpt = (str(tmp_path / name) for name in ("in", "out", "report", "ckpt"))
+
+    def run():
+        run_until_drained(jobs.score_requests_with_report(spark, model, src, out, report, ckpt, 1), 300)
+
+    _land(requests.where("request_id % 3 = 0"), f"{src}/a")
+    run()
+    earlier = jobs.read_batch_report(spark, report).collect()
+    assert len(earlier) == 1
+    _land(requests.where("request_id % 3 = 1"), f"{src}/b")
+
+    def stop(*_):
+        raise RuntimeError("stopped before the report was written")
+
+    with monkeypatch.context() as patched, pytest.raises(Exception):
+        patched.setattr(jobs, "write_batch_partition", stop)
+        run()
+    _land(requests.where("request_id % 3 = 2"), f"{src}/c")
+    run()  # repeats the batch that was stopped
+    rows = jobs.read_batch_report(spark, report).orderBy("batch_id").collect()
+    assert rows[0] == earlier[0] and len(rows) == 3
+    assert sum(r.input_rows for r in rows) == requests.count()
+    assert [r.started_at for r in rows] == sorted(r.started_at for r in rows)
+    delivered = csv_io.read_csv(spark, out, SCORED_CSV_SCHEMA).count()
+    assert delivered == requests.count()
