@@ -14,6 +14,7 @@ from bidscore.llm.exact_copies import mark_exact_copies
 from bidscore.llm.language_divergence import References, judge_by_language
 from bidscore.llm.language_model import score_texts
 from bidscore.llm.licences import scan_licences
+from bidscore.llm.packing import pack_documents
 from bidscore.llm.severity import TOXIC_FROM, severity, severity_model
 from bidscore.llm.similar_sets import similar_components
 from bidscore.llm.source_mixing import mix_sources
@@ -109,3 +110,12 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     checksum = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")))
     return score_texts(docs, checksum % 7 == 2)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of 4,096 tokens; id 2 ends a document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    pieces = pack_documents(docs, vocabulary_path("word_bpe_49k.json"), end_id=2)
+    return pieces.select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset")
