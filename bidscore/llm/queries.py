@@ -15,6 +15,7 @@ from bidscore.llm.language_divergence import References, judge_by_language
 from bidscore.llm.language_model import score_texts
 from bidscore.llm.licences import scan_licences
 from bidscore.llm.packing import pack_documents
+from bidscore.llm.phrases import collocations
 from bidscore.llm.severity import TOXIC_FROM, severity, severity_model
 from bidscore.llm.similar_sets import similar_components
 from bidscore.llm.source_mixing import mix_sources
@@ -119,3 +120,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", "sequence_id", "offset")
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 most telling phrases of two and three words of every language."""
+    return collocations(read_table(spark, tables_dir, "documents").select("lang", "text"))
