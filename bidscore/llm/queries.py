@@ -15,6 +15,7 @@ from bidscore.llm.language_divergence import References, judge_by_language
 from bidscore.llm.language_model import score_texts
 from bidscore.llm.licences import scan_licences
 from bidscore.llm.packing import pack_documents
+from bidscore.llm.periodic_runs import find_runs
 from bidscore.llm.phrases import collocations
 from bidscore.llm.severity import TOXIC_FROM, severity, severity_model
 from bidscore.llm.similar_sets import similar_components
@@ -125,3 +126,18 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2,000 most telling phrases of two and three words of every language."""
     return collocations(read_table(spark, tables_dir, "documents").select("lang", "text"))
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """For each document (doc_id, text) how many runs of repeated words it has, the run with the most periods, and
+    digests of all runs and of the text with each run cut to one period."""
+    found = docs.select("doc_id", find_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    # Runs come by start and period, so of equally repetitive ones the first stays. Fractions are compared exactly.
+    most = F.expr("""
+        aggregate(runs, CAST(NULL AS STRUCT<start: BIGINT, length: BIGINT, period: BIGINT>), (best, run) ->
+            CASE WHEN best IS NULL OR run.length * best.period > best.length * run.period THEN run ELSE best END)""")
+    listed = F.expr("array_join(transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n')), '')")
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.*",
+        F.expr("(1000 * most.length) div most.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
