@@ -15,7 +15,9 @@ sequence of each such task needs padding.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,11 +27,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from bidscore.llm.bpe_codec import blocks, packed, runs_of
+from bidscore.llm.byte_pairs import BytePairs
 from bidscore.llm.columns import quoted
 from bidscore.storage import Stages
 
 WINDOW = 4096
-REMEMBERED_RUNS = 250_000
+REMEMBERED = 500_000
 #: Pieces that one task packs in the second round; it holds only those of its open windows in memory.
 PIECES_PER_TASK = 200_000
 
@@ -37,27 +40,72 @@ ID_BYTES = 4
 PIECE = "key string, start long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+class Remembered(dict):
+    """Values by key, worked out when first asked for."""
+
+    def __init__(self, work):
+        super().__init__()
+        self.work = work
+
+    def __missing__(self, key):
+        value = self[key] = self.work(key)
+        return value
+
+
+#: The vocabulary's rule for cutting lower-case text into words, spelled out for the characters of Latin-1.
+LETTERS, DIGITS, SPACES = "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾", "\\t-\\r \\x85\\xa0"
+LATIN_WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTERS}]+|[{DIGITS}]|[^{LETTERS}{DIGITS}{SPACES}]+")
+
+
 class Encoder:
     """Token ids of texts as little-endian 32-bit integers.
 
-    The vocabulary's rules never look across white space, so a run of other
-    characters is encoded once, by the tokenizer itself, and then remembered.
+    Texts in Latin-1 are cut into words here, which are merged once and then
+    remembered. In other texts that is done with whatever white space
+    separates, since the vocabulary's rules never look across it, and the
+    tokenizer itself encodes what has other characters or special tokens.
     """
 
     def __init__(self, vocabulary_path: str):
+        vocabulary = BytePairs(vocabulary_path)
+        self.special = list(vocabulary.special)
         self.tokenizer = Tokenizer.from_file(vocabulary_path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.ids: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.ids) > REMEMBERED_RUNS:
-            self.ids.clear()
-        split = [runs_of(text) for text in texts]
-        unseen = [run for run in set().union(*split) if run not in self.ids]
-        for run, coded in zip(unseen, self.tokenizer.encode_batch(unseen, add_special_tokens=False)):
-            self.ids[run] = packed(coded.ids)
-        return [b"".join(map(self.ids.__getitem__, runs)) for runs in split]
+        self.words = Remembered(lambda word: packed(vocabulary.ids(word)))
+        self.runs = Remembered(self.encode_run)
+
+    def plain(self, text: str) -> bool:
+        if not text.isascii():
+            try:
+                text.encode("latin-1")
+            except UnicodeEncodeError:
+                return False
+        return not any(token in text for token in self.special)
+
+    def encode_plain(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, LATIN_WORD.findall(text.lower())))
+
+    def encode_run(self, run: str) -> bytes:
+        if self.plain(run):
+            return self.encode_plain(run)
+        return packed(self.tokenizer.encode(run, add_special_tokens=False).ids)
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        for text in texts:
+            for memory in (self.runs, self.words):
+                if len(memory) > REMEMBERED:
+                    memory.clear()
+            if self.plain(text):
+                yield self.encode_plain(text)
+            else:
+                yield b"".join(map(self.runs.__getitem__, runs_of(text)))
+
+
+@lru_cache(1)
+def encoder_of(vocabulary_path: str) -> Encoder:
+    """One per worker process, which keeps what it has learnt from task to task."""
+    return Encoder(vocabulary_path)
 
 
 class Windows:
@@ -165,7 +213,7 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, end_id: int, size: int
     end = packed([end_id])
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder(vocabulary_path)
+        encoder = encoder_of(vocabulary_path)
         for batch in batches:
             keys = iter(batch["key"].tolist())
             for texts in blocks(batch["text"]):

@@ -36,10 +36,13 @@ SPARE = 4
 #: The bit map has two to this power bits (32 MB) for any corpus.
 MAP_BITS = 28
 BLOCK_BYTES = 2 << 20
-REMEMBERED_WORDS = 500_000  # fewer than 2 ** WORD_BITS, with those of one block
+REMEMBERED_WORDS = 250_000  # fewer than 2 ** WORD_BITS, with those of one block
 WORD_BITS = 21
-SUMMARY_ENTRIES = 3_000_000
-COUNTED_PHRASES = 400_000
+SUMMARY_ENTRIES = 1_000_000
+COUNTED_PHRASES = 300_000
+
+#: Bytes of a sequence's hash that are sent. Should two share them, both survive, and the second pass tells them apart.
+HASH_BYTES = 6
 
 LONGEST = 3
 BREAK = b"\xff"  # occurs in no UTF-8 text
@@ -117,6 +120,18 @@ def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def planes(numbers: np.ndarray, kept: int) -> bytes:
+    """The ``kept`` highest bytes of each number, all first bytes together, then all second ones. Sorted or small
+    numbers share their first bytes, which Spark's compression then removes from the shuffle."""
+    return np.ascontiguousarray(numbers.astype(">u8").view("uint8").reshape(-1, 8)[:, :kept].T).tobytes()
+
+
+def from_planes(data: bytes, kept: int) -> np.ndarray:
+    rows = np.zeros((len(data) // kept, 8), "uint8")
+    rows[:, :kept] = np.frombuffer(data, "uint8").reshape(kept, -1).T
+    return rows.view(">u8")[:, 0].astype("uint64")
+
+
 class Summary:
     """A Misra-Gries summary: each counter falls short of the true count by ``missed`` at most."""
 
@@ -151,10 +166,9 @@ def survivors(texts: DataFrame, threshold: int, bucket_bits: int) -> np.ndarray:
             buckets = (keys >> np.uint64(64 - bucket_bits)).astype("int64") if bucket_bits else np.zeros(len(keys), "int64")
             present, starts = np.unique(buckets, return_index=True)
             ends = np.r_[starts[1:], len(keys)]
-            counts = counts.astype("<u4")
             return pd.DataFrame({
-                "bucket": present, "keys": [keys[a:b].tobytes() for a, b in zip(starts, ends)],
-                "counts": [counts[a:b].tobytes() for a, b in zip(starts, ends)]})
+                "bucket": present, "keys": [planes(keys[a:b], HASH_BYTES) for a, b in zip(starts, ends)],
+                "counts": [planes(counts[a:b], 8) for a, b in zip(starts, ends)]})
 
         for batch in batches:
             for language, block in language_blocks(batch):
@@ -172,7 +186,7 @@ def survivors(texts: DataFrame, threshold: int, bucket_bits: int) -> np.ndarray:
             yield dealt()
 
     def merged(rows: pd.DataFrame) -> pd.DataFrame:
-        parts = [(np.frombuffer(k, "uint64"), np.frombuffer(c, "<u4").astype("int64"))
+        parts = [(from_planes(k, HASH_BYTES), from_planes(c, 8).astype("int64"))
                  for k, c in zip(rows["keys"], rows["counts"])]
         occurrences = int(sum(counts.sum() for _, counts in parts))
         summary = Summary(SPARE * (occurrences // threshold + 1))
