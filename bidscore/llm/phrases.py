@@ -190,8 +190,13 @@ def survivors(texts: DataFrame, threshold: int, bucket_bits: int) -> np.ndarray:
                  for k, c in zip(rows["keys"], rows["counts"])]
         occurrences = int(sum(counts.sum() for _, counts in parts))
         summary = Summary(SPARE * (occurrences // threshold + 1))
-        for keys, counts in parts:
-            summary.merge(keys, counts)
+        held, size = [], 0
+        for i, part in enumerate(parts, 1):
+            held.append(part)
+            size += len(part[0])
+            if size >= summary.counters or i == len(parts):  # so each merge adds about as much as it goes through
+                summary.merge(*map(np.concatenate, zip(*held)))
+                held, size = [], 0
         bits = np.zeros(1 << (MAP_BITS - bucket_bits), dtype=bool)
         places = summary.frequent(threshold) >> np.uint64(64 - MAP_BITS)
         bits[(places & np.uint64(len(bits) - 1)).astype("int64")] = True
