@@ -12,7 +12,7 @@ import time
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -94,21 +94,20 @@ def score_requests_with_report(spark: SparkSession, model: PipelineModel, source
 
     Each batch writes its scored rows and then its own row of the report, both
     under its batch id. A batch that runs again after a stop replaces what it
-    wrote before, so no request is delivered or counted twice. The rows are
-    counted while they are written.
+    wrote before, so no request is delivered or counted twice.
     """
     requests = parquet_stream(spark, source_dir, UNLABELED_SCHEMA, max_files_per_trigger)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         started, clock = dt.datetime.now(dt.timezone.utc), time.perf_counter()
-        taken = Observation("input")
-        delivered = csv_io.csv_safe(delivery_rows(model, batch.observe(taken, F.count("*").alias("rows")), threshold))
+        rows = batch.count()  # reads no column
+        delivered = csv_io.csv_safe(delivery_rows(model, batch, threshold))
         delivered.withColumn("batch_id", F.lit(int(batch_id)).cast("bigint")).write.mode("overwrite").options(
             **csv_io.WRITE_OPTIONS).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").csv(output_dir)
         elapsed = max(1, round(1000 * (time.perf_counter() - clock)))
-        if taken.get["rows"]:
+        if rows:
             row = batch.sparkSession.createDataFrame(
-                [(started, taken.get["rows"], elapsed)], BATCH_REPORT_DDL.rpartition(",")[0])
+                [(started, rows, elapsed)], BATCH_REPORT_DDL.rpartition(",")[0])
             write_batch_partition(row.coalesce(1), batch_id, report_dir)
 
     writer = requests.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint_dir)
