@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from bidscore.operators import experiment_log as X
 from bidscore.operators import metrics as M
 from bidscore.operators.clean import code_columns_sql
+from bidscore.operators.run_pairs import compare_pairs
 from bidscore.operators.segments import quality_by_segment
 from bidscore.plans import sql_text as S
 from bidscore.sources.tables import read_table
@@ -351,3 +352,24 @@ SELECT *, CASE WHEN tp + fp > 0 THEN tp / CAST(tp + fp AS DOUBLE) END AS precisi
        CASE WHEN tp + fn > 0 THEN tp / CAST(tp + fn AS DOUBLE) END AS recall
 FROM c
 """
+
+
+def compare_runs_on_shared_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every two runs on the requests that both scored. Runs scored different parts of the hold-out, so their
+    metrics alone don't say which is better."""
+    return compare_pairs(read_table(spark, tables_dir, "holdout_scores"))
+
+
+COMPARE_RUNS_ON_SHARED_REQUESTS_SQL = """
+WITH d AS (SELECT DISTINCT run_id, request_id, prediction = label AS is_right FROM holdout_scores WHERE label IS NOT NULL),
+pairs AS (
+  SELECT a.run_id AS run_a, b.run_id AS run_b, count(*) AS shared,
+         count(*) FILTER (WHERE a.is_right AND b.is_right) AS both_right,
+         count(*) FILTER (WHERE a.is_right AND NOT b.is_right) AS only_a_right,
+         count(*) FILTER (WHERE NOT a.is_right AND b.is_right) AS only_b_right,
+         count(*) FILTER (WHERE NOT a.is_right AND NOT b.is_right) AS both_wrong
+  FROM d a JOIN d b ON a.request_id = b.request_id AND a.run_id < b.run_id GROUP BY 1, 2)
+SELECT *, CASE WHEN only_a_right + only_b_right > 0
+               THEN power(only_a_right - only_b_right, 2) / (only_a_right + only_b_right) END AS chi_square
+FROM pairs
+"""

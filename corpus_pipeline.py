@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from bidscore.llm.bpe_codec import encode_and_decode, publish_lexicon
 from bidscore.llm.byte_pairs import BytePairs
+from bidscore.llm.columns import packed, unpacked
 from bidscore.llm.exact_copies import mark_exact_copies
 from bidscore.llm.severity import TOXIC_FROM, severity, severity_model
 from bidscore.llm.similar_sets import similar_components
@@ -49,9 +50,10 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Token ids (little-endian 32-bit integers) and the text they decode to, in place of the raw text."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     lexicon = publish_lexicon(docs, BytePairs(path))
-    others = [c for c in docs.columns if c != "text"]
-    coded = docs.select(*others, encode_and_decode(F.col("text"), path, lexicon).alias("code"))
-    return coded.select(*others, (F.octet_length("code.ids") / 4).cast("long").alias("n_tokens"), "code.ids", "code.decoded")
+    coded = docs.select(packed(docs, without=("text",)).alias("row"), encode_and_decode(F.col("text"), path, lexicon).alias("code"))
+    return coded.select(*unpacked(
+        [c for c in docs.columns if c != "text"], "row", n_tokens=(F.octet_length("code.ids") / 4).cast("long"),
+        ids=F.col("code.ids"), decoded=F.col("code.decoded")))
 
 
 STAGES = [

@@ -31,6 +31,7 @@ CASES = [
     (V.run_leaderboard, V.RUN_LEADERBOARD_SQL),
     (V.append_experiment_log, V.APPEND_EXPERIMENT_LOG_SQL),
     (V.compare_repeated_runs, V.COMPARE_REPEATED_RUNS_SQL),
+    (V.compare_runs_on_shared_requests, V.COMPARE_RUNS_ON_SHARED_REQUESTS_SQL),
 ]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -149,3 +150,29 @@ def test_segments_match_sql_and_ignore_repeated_requests(spark, odd_dir):
     for rows in (coded, coded.union(coded)):
         got = quality_by_segment(scores, rows, ["os"])
         assert {tuple(r) for r in got.select("code", "n", "tp", "fp", "fn", "tn").collect()} == want
+
+
+def test_publisher_history_knows_only_earlier_days(spark, requests, tmp_path):
+    models = str(tmp_path / "models")
+    scored = MS.fit_forest_with_history(requests, models, "history", SMALL, str(tmp_path / "log")).collect()
+    rows = requests.where("label is not null and timestamp is not null").collect()
+    sent = Counter((r.publisher, r.timestamp // 86_400) for r in rows)
+    clicked = Counter((r.publisher, r.timestamp // 86_400) for r in rows if r.label)
+    days = {day for _, day in sent}
+
+    def before(counts, r):
+        return sum(counts[r.publisher, day] for day in days if day < r.timestamp // 86_400) if r.publisher is not None else 0
+
+    test_ids = {r.request_id for r in scored}
+    expected = Counter((r.request_id, r.label, before(sent, r), before(clicked, r)) for r in rows if r.request_id in test_ids)
+    assert Counter((r.request_id, r.label, r.publisher_requests, r.publisher_clicks) for r in scored) == expected
+    assert all(0 <= r.probability <= 1 for r in scored) and any(r.publisher_clicks for r in scored)
+    assert spark.read.parquet(str(tmp_path / "log")).count() == 1
+
+    # New requests of a later day are prepared from the saved counts.
+    history = spark.read.parquet(versions.published(spark, f"{models}/historyPublishers"))
+    later = requests.limit(20).withColumn("day", F.lit(dt.date(2030, 1, 1)))
+    new = MS.with_publisher_history(later, history)
+    assert MD.score(MD.load(models, "history"), new).count() == 20
+    assert all(r.publisher_requests == sum(n for (p, _), n in sent.items() if p == r.publisher and p is not None)
+               for r in new.collect())
