@@ -22,7 +22,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscore.llm.byte_pairs import BytePairs
+from bidscore.llm.byte_pairs import BytePairs, is_latin
 from bidscore.llm.columns import quoted
 from bidscore.llm.word_lexicon import WordLexicon, build, to_bytes
 from bidscore.storage import file_system, work_dir
@@ -115,7 +115,7 @@ class Codec:
 
     def learn(self, runs: list[str]) -> None:
         """Encode and decode runs of characters that are not remembered."""
-        split = [words_of(run) for run in runs]
+        split = [words_of(run) if is_latin(run) else self.vocabulary.words(run) for run in runs]
         words = list(set().union(*split))
         known, tokens = {}, self.vocabulary.tokens
         for word, number in zip(words, self.lexicon.numbers(words).tolist()):

@@ -98,10 +98,11 @@ class References:
         top = counts.withColumn("place", first).where(F.col("place") <= max(common_words, CLASSES)).where(
             is_class | (F.col("place") <= common_words))
         sized = top.groupBy("lang").agg(F.sum("n").alias("size"), F.collect_list(F.struct("word", "n")).alias("top"))
-        rows = sized.orderBy(F.desc("size"), "lang").collect()
+        # A language with nothing but empty texts has no shares.
+        rows = sized.where("size > 0").orderBy(F.desc("size"), "lang").collect()
         found = [{word: n for word, n in row.top} for row in rows]
         vocabulary = sorted({word for each in found for word in each if not word.startswith("class ")})
-        classes = np.array([[each.get(f"class {k}", 0) for k in range(CLASSES)] for each in found], dtype=float)
+        classes = np.array([[each.get(f"class {k}", 0) for k in range(CLASSES)] for each in found], dtype=float).reshape(-1, CLASSES)
         common = {word: i for i, word in enumerate(vocabulary)}
         entries: list[list[tuple[int, float]]] = [[] for _ in range(len(common) + 1)]
         for language, each in enumerate(found):

@@ -54,7 +54,7 @@ class SeverityModel:
 def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED) -> DataFrame:
     """(text, toxic) of at most ``limit`` labelled documents, drawn by a hash of their ids."""
     drawn = labels.where("toxic is not null").select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id", "toxic")
-    return docs.where("text is not null").join(F.broadcast(drawn.limit(limit)), "doc_id").select("text", "toxic")
+    return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(drawn.limit(limit)), "doc_id").select("text", "toxic")
 
 
 def with_grades(sample: DataFrame, grades: int = GRADES) -> DataFrame:

@@ -25,7 +25,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from bidscore.llm.byte_pairs import BytePairs
+from bidscore.llm.byte_pairs import BytePairs, is_latin
 
 MAX_RUNS = 400_000
 CHUNK_CHARS = 1 << 16
@@ -45,7 +45,8 @@ class CountingTransducer(dict):
     def __missing__(self, run: str) -> int:
         if len(self) >= MAX_RUNS:
             self.clear()
-        self[run] = tokens = sum(len(self.vocabulary.ids(word)) for word in WORD.findall(run))
+        words = WORD.findall(run) if is_latin(run) else self.vocabulary.words(run)
+        self[run] = tokens = sum(len(self.vocabulary.ids(word)) for word in words)
         return tokens
 
     def emitted(self, text: str) -> int:
