@@ -38,8 +38,8 @@ BITS_FOR_ENTRY = 10
 #: Levels for each doubling of a count: words are stored finer than bigrams.
 STEPS = {1: 4, 2: 1}
 FREQUENT_WORDS = 1 << 18
-BLOCK_WORDS = 400_000
-BUCKET_BYTES = 16 << 20
+BLOCK_WORDS = 150_000
+BUCKET_BYTES = 8 << 20
 BEGIN, END = np.array([1, 2], dtype="uint64")
 #: Rows whose answers are put together at once, as a power of two.
 BLOCK_ROWS = 12
