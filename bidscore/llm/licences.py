@@ -130,8 +130,13 @@ RULES = [
     ("all-rights-reserved", ["all-rights"]),
 ]
 
-#: Every sentence above has one of these words or parts of words; a text without any is not searched.
-MARKERS = ("licen", "copyright", "permi", "redistribut", "free", "reserved")
+#: Source files often name their licence in a line of its own.
+SPDX_LINES = {f"spdx-{name}": name for name, _ in RULES if name != "all-rights-reserved"}
+SENTENCES |= {sentence: f"SPDX-License-Identifier: {name}" for sentence, name in SPDX_LINES.items()}
+RULES += [(name, [sentence]) for sentence, name in SPDX_LINES.items()]
+
+#: Stands in most licence texts too, so it only counts where no licence is found.
+WITHOUT_LICENCE = "all-rights-reserved"
 
 WORDS = re.compile(r"[^\W_]+")
 
@@ -148,15 +153,17 @@ class LicenceRules:
         self.rules = sorted(rules, key=lambda rule: -len(rule[1]))
 
     def sentence_ids(self, text: str) -> list[str]:
-        """Identifiers of the known sentences, in order; of those that overlap, the first and longest."""
-        if not any(marker in text.lower() for marker in MARKERS):
-            return []
+        """Identifiers of the known sentences, in order; of those that overlap, the first and longest.
+
+        A sentence after the word "not" says the opposite and is left out.
+        """
         words = f" {normalised(text)} "
         places = []
         for sentence, name in self.known.items():
             at = words.find(f" {sentence} ")
             while at >= 0:
-                places.append((at, -len(sentence), name))
+                if not words.endswith(" not", 0, at):
+                    places.append((at, -len(sentence), name))
                 at = words.find(f" {sentence} ", at + 1)
         found, end = [], 0
         for at, size, name in sorted(places):
@@ -172,7 +179,7 @@ class LicenceRules:
             rule = next((r for r in self.rules if ids[at:at + len(r[1])] == r[1]), (None, [None]))
             found += [rule[0]] if rule[0] and rule[0] not in found else []
             at += len(rule[1])
-        return found
+        return [name for name in found if name != WITHOUT_LICENCE] or found
 
 
 def scan_licences(text: Column, rules: LicenceRules | None = None) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -138,16 +139,28 @@ def test_licence_rules_find_their_own_sentences():
      "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your "
      "option) any later version.", ["LGPL-2.1-or-later"]),
     ("This work is licensed under the GNU General Public License, version 3 or later", ["GPL-3.0-or-later"]),
+    ("// SPDX-License-Identifier: MIT\nint main()", ["MIT"]),
+    ("This file is not licensed under the MIT License.", []),
+    ("Copyright 2020 Foo Inc. All rights reserved. Licensed under the MIT License.", ["MIT"]),
 ])
 def test_licences_are_found_inside_lines(text, expected):
     rules = licences.LicenceRules()
     assert rules.licences(rules.sentence_ids(text)) == expected
 
 
+def test_replaced_licence_tables_are_searched(spark):
+    rules = licences.LicenceRules({"ours": "Only for members of the club"}, [("club", ["ours"])])
+    table = spark.createDataFrame([("Fonts: only for members of the club.",), ("For all",), (None,), ("",)], "text string")
+    found = table.select(licences.scan_licences(F.col("text"), rules).alias("found")).collect()
+    assert [(r.found.sentences, r.found.licences) for r in found] == [(["ours"], ["club"]), ([], []), ([], []), ([], [])]
+
+
 def test_severity_finds_held_out_toxic_texts(spark):
     rows = [(i, prose(i, 60) + (" vile wretch" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
-    model = severity_model(table.drop("toxic").where("doc_id < 200"), table.drop("text"))
+    # The documents have a column of their own with the name of the labels'.
+    own = table.where("doc_id < 200").withColumn("toxic", F.lit("mine"))
+    model = severity_model(own, table.drop("text"))
     wrong = table.where("doc_id >= 200").where((severity(F.col("text"), model) >= 0.5) != (F.col("toxic") == 1))
     assert wrong.count() == 0
     assert SeverityModel({}, [-700.0]).expected("vile") < 1e-9
@@ -189,6 +202,32 @@ def test_junk_is_far_from_every_language(spark):
     assert repeated_words(b"a b c x a b c".split()) == 6
 
 
+@pytest.mark.parametrize("languages", [(None, None), ("en", "empty")])
+def test_languages_without_text_give_no_reference(spark, languages):
+    rows = [(i, languages[0], prose(i, 300)) for i in range(5)] + [(5, languages[1], ""), (6, None, "#### 0101 %%% " * 100)]
+    table = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    references = References.learned(table.select("lang", "text"))
+    assert references.languages == [lang for lang in languages[:1] if lang]
+    far = [row.doc_id for row in judge_by_language(table, references).collect() if not row.near_a_language]
+    assert far == ([6] if references.languages else [])
+
+
+def test_quality_counts_match_plain_python(docs):
+    table = docs.select("doc_id", "lang", "text").unionByName(docs.sparkSession.createDataFrame(
+        [(90, "en", "a # b\na # b\n\n \na # b\n<x> | y\ta # b")], "doc_id long, lang string, text string"))
+    texts = [row.text or "" for row in table.collect()]
+    expected = []
+    for text in texts:
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+        runs = Counter(zip(words, words[1:], words[2:]))
+        again = {i + k for i, run in enumerate(zip(words, words[1:], words[2:])) if runs[run] > 1 for k in range(3)}
+        expected.append((len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
+                         len(lines) - len(set(lines)), len(again)))
+    judged = judge_by_language(table, References.learned(table.select("lang", "text"))).collect()
+    assert sorted((r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) for r in judged) == sorted(expected)
+
+
 def test_references_do_not_depend_on_partitions(spark):
     table = spark.createDataFrame([("en", f"once {word}") for word in WORDS], "lang string, text string")
     found = [{(r.word, r.n) for r in language_counts(table.repartition(n)).collect()} for n in (1, len(WORDS))]
