@@ -39,7 +39,8 @@ BLOCK_BYTES = 2 << 20
 REMEMBERED_WORDS = 250_000  # fewer than 2 ** WORD_BITS, with those of one block
 WORD_BITS = 21
 SUMMARY_ENTRIES = 1_000_000
-COUNTED_PHRASES = 300_000
+COUNTED_PHRASES = 1_000_000
+ROWS_AT_ONCE = 100_000
 
 #: Bytes of a sequence's hash that are sent. Should two share them, both survive, and the second pass tells them apart.
 HASH_BYTES = 6
@@ -57,6 +58,19 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+def word_numbers(keys: np.ndarray, length: int) -> np.ndarray:
+    """The numbers of each sequence's words, one row for each place in the sequence."""
+    return np.stack([(keys >> (WORD_BITS * (length - 1 - i))) & ((1 << WORD_BITS) - 1) for i in range(length)])
+
+
+def sequence_keys(numbers: np.ndarray) -> np.ndarray:
+    """What ``word_numbers`` takes apart."""
+    keys = np.zeros(numbers.shape[1], "int64")
+    for row in numbers:
+        keys = (keys << WORD_BITS) | row
+    return keys
+
+
 class Sequences:
     """Counts the word sequences of blocks of text. Words get numbers, so that sequences are counted as whole numbers."""
 
@@ -87,8 +101,7 @@ class Sequences:
                 whole = whole[:-1] & (line[length - 1:] > 0)
                 keys = (keys[:-1] << WORD_BITS) | line[length - 1:]
             distinct, times = np.unique(keys[whole], return_counts=True)
-            found.append((np.stack([(distinct >> (WORD_BITS * (length - 1 - i))) & ((1 << WORD_BITS) - 1)
-                                    for i in range(length)]), times))
+            found.append((word_numbers(distinct, length), times))
         return found
 
     def hashed(self, rows: np.ndarray, language: int) -> np.ndarray:
@@ -217,28 +230,46 @@ def exact_counts(texts: DataFrame, bits: np.ndarray, threshold: int) -> DataFram
     shared = texts.sparkSession.sparkContext.broadcast(bits)
 
     def tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sequences, found, marked = Sequences(), Counter(), shared.value
-
-        def rows() -> pd.DataFrame:
-            return pd.DataFrame([(language, phrase.decode(), n) for (language, phrase), n in found.items()],
-                                columns=["lang", "phrase", "f"]).astype({"lang": "str", "phrase": "str", "f": "int64"})
+        sequences, marked = Sequences(), shared.value
+        held: dict[tuple[str, int], list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+        totals: Counter[str] = Counter()
+
+        def entries() -> int:
+            return sum(len(keys) for parts in held.values() for keys, _ in parts)
+
+        def add_up() -> None:
+            for kind, parts in held.items():
+                held[kind] = [summed(*map(np.concatenate, zip(*parts)))]
+
+        def taken() -> Iterator[pd.DataFrame]:
+            add_up()
+            for (language, length), [(keys, times)] in held.items():
+                for start in range(0, len(keys), ROWS_AT_ONCE):
+                    some = slice(start, start + ROWS_AT_ONCE)
+                    phrases = [b" ".join([sequences.words[i] for i in numbers]).decode()
+                               for numbers in word_numbers(keys[some], length).T.tolist()]
+                    yield pd.DataFrame({"lang": language, "phrase": phrases, "f": times[some]})
+            held.clear()
 
         for batch in batches:
             for language, block in language_blocks(batch):
+                if len(sequences.numbers) > REMEMBERED_WORDS:  # they get new numbers with this block
+                    yield from taken()
                 seed = xxhash.xxh3_64_intdigest(language) >> 8
-                counted = sequences.counted(block)
-                found[language, b""] += int(counted[0][1].sum())
-                words = sequences.words
-                for numbers, times in counted:
+                for numbers, times in sequences.counted(block):
+                    if len(numbers) == 1:
+                        totals[language] += int(times.sum())
                     place = sequences.hashed(numbers, seed) >> np.uint64(64 - MAP_BITS)
                     bit = (marked[(place >> np.uint64(3)).astype("int64")] >> (7 - (place & np.uint64(7))).astype("uint8")) & 1
                     kept = np.flatnonzero(bit)
-                    for phrase, n in zip(numbers[:, kept].T.tolist(), times[kept].tolist()):
-                        found[language, b" ".join([words[i] for i in phrase])] += n
-                if len(found) > COUNTED_PHRASES:
-                    yield rows()
-                    found.clear()
-        yield rows()
+                    held[language, len(numbers)].append((sequence_keys(numbers[:, kept]), times[kept]))
+                if entries() > COUNTED_PHRASES:
+                    add_up()
+                if entries() > COUNTED_PHRASES:
+                    yield from taken()
+        yield from taken()
+        yield pd.DataFrame([(language, "", n) for language, n in totals.items()], columns=["lang", "phrase", "f"]).astype(
+            {"lang": "str", "phrase": "str", "f": "int64"})
 
     counts = texts.mapInPandas(tally, "lang string, phrase string, f long").groupBy("lang", "phrase").agg(
         F.sum("f").alias("f"))
