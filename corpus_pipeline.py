@@ -21,7 +21,7 @@ from bidscore.llm.severity import TOXIC_FROM, severity, severity_model
 from bidscore.llm.similar_sets import similar_components
 from bidscore.llm.source_mixing import mix_sources
 from bidscore.sources.tables import read_table
-from bidscore.storage import Stages
+from bidscore.storage import Stages, materialize, release_shuffle_files
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,9 +36,17 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each component of near copies, the one with the smallest id."""
-    stay = similar_components(docs).select(F.col("component_id").alias("stays")).distinct()
-    return docs.join(stay, docs["doc_id"].eqNullSafe(stay["stays"]), "left_semi")
+    """One document of each component of near copies, the one with the smallest id.
+
+    The ids that go are written before the documents are read for the result.
+    Spark then knows how few they are and can send them to every task, in place
+    of shuffling all texts to meet them.
+    """
+    release_shuffle_files(spark)
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    gone = materialize(similar_components(docs).groupBy(F.col("doc_id").alias("goes")).agg(
+        F.bool_or(first).alias("stays")).where("not stays").select("goes"), "near_copies")
+    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["goes"]), "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

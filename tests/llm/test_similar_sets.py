@@ -3,6 +3,7 @@
 import numpy as np
 
 from bidscore.llm.similar_sets import COUNT_SLOTS, count_slot, likely, parity_sketch, signatures
+from corpus_pipeline import drop_near_copies
 
 
 def elements(draw, size):
@@ -36,3 +37,15 @@ def test_sketches_tell_large_unlike_sets_apart(spark):
     found = likely(pairs, nodes).collect()
     assert [(row.a, row.b) for row in found] == [(0, 1)]
     assert found[0].apart <= len(np.setxor1d(sets[0], sets[1]))
+
+
+def test_near_copies_are_dropped_without_a_shuffle_of_the_texts(spark):
+    # Texts made up for the test; ids are repeated and missing on purpose.
+    first, second = (" ".join(f"{name}{i}" for i in range(40)) for name in ("first", "second"))
+    rows = [(3, first), (5, first), (5, second), (7, second + " more"), (8, first + " more"), (9, None), (None, first), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = drop_near_copies(spark, docs, "")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+    # Id 5 stands for the second text, so both rows of that id stay; the same goes for missing ids.
+    assert sorted(map(tuple, kept.collect()), key=repr) == sorted([r for r in rows if r[0] not in (7, 8)], key=repr)
