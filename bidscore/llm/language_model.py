@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from bidscore.llm.bloom_counts import BloomCounts, part_of
 from bidscore.llm.columns import quoted
 from bidscore.llm.word_hashes import mixed, run_hashes, word_hashes
-from bidscore.storage import Stages
+from bidscore.storage import Stages, release_shuffle_files
 
 FILTER_BYTES = 1 << 25
 BITS_FOR_ENTRY = 10
@@ -39,10 +40,14 @@ BITS_FOR_ENTRY = 10
 STEPS = {1: 4, 2: 1}
 FREQUENT_WORDS = 1 << 18
 BLOCK_WORDS = 150_000
-BUCKET_BYTES = 8 << 20
+BUCKET_BYTES = 4 << 20
 BEGIN, END = np.array([1, 2], dtype="uint64")
 #: Rows whose answers are put together at once, as a power of two.
 BLOCK_ROWS = 12
+#: Buckets are asked in so many turns, so that only one turn's shuffle is on disk.
+TURNS = 4
+#: In place of a turn: the sums of whole rows, and bigrams with a word whose count is still open.
+WHOLE, OPEN_WORDS = -1, -2
 
 #: In place of a count: it is not known yet.
 OPEN = -1
@@ -216,7 +221,7 @@ def look_up_words(asked: DataFrame, words: DataFrame, buckets: int, mixture: Mix
         asks, was_open = answered(asked, table, "now")
         odds = mixture.odds(asks["n_before"], asks["n_now"]).astype("float32")
         found = packed(part_of(asks["pair"], buckets), asks["pair"], asks["row"], odds,
-                       np.where(was_open, asks["n_now"], OPEN).astype("int64"))
+                       np.where(was_open, asks["n_now"], OPEN).astype("int32"))
         return pd.DataFrame(found, columns=["bucket", "keys", "rows", "odds", "words"])
 
     table = words.groupBy("bucket")
@@ -234,7 +239,7 @@ def look_up(asked: DataFrame, table: DataFrame, length: int) -> DataFrame:
             values = counts > 0, np.log10(counts + 1), none
         else:
             gain = np.log10(1 + joined(asked["odds"], "float32") * counts.astype("float64"))
-            values = none, none, gain + np.log10(np.maximum(joined(asked["words"], "int64"), 0) + 1)
+            values = none, none, gain + np.log10(np.maximum(joined(asked["words"], "int32"), 0) + 1)
         rows, *found = sums(joined(asked["rows"], "int64"), *values)
         return pd.DataFrame(packed(rows >> BLOCK_ROWS, rows, *found), columns=["block", "rows", "known", "logs", "gain"])
 
@@ -242,6 +247,35 @@ def look_up(asked: DataFrame, table: DataFrame, length: int) -> DataFrame:
         answer, "block long, rows binary, known binary, logs binary, gain binary")
 
 
+def answer_in_turns(stages: Stages, scored: DataFrame, words: DataFrame, pairs: DataFrame | None, buckets: int,
+                    mixture: Mixture) -> DataFrame:
+    """The answers (see ``look_up``) to all that the rows of ``scored`` ask for. What has been answered is removed.
+
+    ``pairs`` is None where the filter has all bigrams, so none is asked for.
+    """
+    turns, tables = min(TURNS, buckets), {"scored": scored}
+    open_words = scored.where(F.col("turn") == OPEN_WORDS).select("bucket", "asks")
+    if not open_words.isEmpty():
+        found = look_up_words(open_words, words, buckets, mixture)
+        tables["open_words"] = stages.write("open_words", found.withColumn("turn", F.col("bucket") % turns), "turn")
+        stages.drop_part("scored", f"turn={OPEN_WORDS}")
+    answers = []
+    for turn in range(turns):
+        release_shuffle_files(stages.spark)
+        mine = F.col("bucket") % turns == turn
+        asked = {name: table.where(F.col("turn") == turn) for name, table in tables.items()}
+        found = look_up(asked["scored"].where("odds is null").select("bucket", "keys", "rows"), words.where(mine), 1)
+        if pairs is not None:
+            rare = reduce(DataFrame.unionByName, [
+                table.where("odds is not null").select("bucket", "keys", "rows", "odds", "words") for table in asked.values()])
+            found = found.unionByName(look_up(rare, pairs.where(mine), 2))
+        answers.append(stages.write(f"answers-{turn}", found))
+        for name in tables:
+            stages.drop_part(name, f"turn={turn}")
+    release_shuffle_files(stages.spark)
+    return reduce(DataFrame.unionByName, answers)
+
+
 def sums(rows: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct rows, and each array's sums over them."""
     owners, place = np.unique(rows, return_inverse=True)
@@ -278,6 +312,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     buckets = 1 + size // BUCKET_BYTES
     counted = stages.write("counts", count_ngrams(rows.where(~F.col("held_out")).select("text"), buckets))
 
+    release_shuffle_files(spark)
     spread = histogram(counted)
     words, pairs = spread[spread["length"] == 1], spread[spread["length"] == 2]
     mixture = Mixture(int(words["occurrences"].sum()), int(words["ngrams"].sum()),
@@ -342,7 +377,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
             rare = possible & (together == 0) & (least_pair > 1)
             yield asking(["bucket", "keys", "rows", "odds", "words"], packed(
                 part_of(pair[rare], buckets), pair[rare], rows_here[owner[rare]], odds[rare].astype("float32"),
-                np.full(rare.sum(), OPEN)))
+                np.full(rare.sum(), OPEN, dtype="int32")))
             asks = np.empty(word_open.sum(), ASK)
             for name, values in (("row", rows_here[owner]), ("pair", pair), ("before", kinds_here[before]),
                                  ("now", kinds_here[now]), ("n_before", n_before), ("n_now", n_now)):
@@ -350,16 +385,15 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
             first = np.where(asks["n_before"] == OPEN, asks["before"], asks["pair"])
             yield asking(["bucket", "asks"], packed(part_of(first, buckets), asks))
 
-    scored = stages.write("scored", rows.mapInArrow(score, f"{SUMS}, {PAIR_ASKS}, asks binary"))
+    turn = F.when(F.col("asks").isNotNull(), OPEN_WORDS).otherwise(
+        F.coalesce(F.col("bucket") % min(TURNS, buckets), F.lit(WHOLE)))
+    scored = stages.write("scored", rows.mapInArrow(score, f"{SUMS}, {PAIR_ASKS}, asks binary").withColumn("turn", turn), "turn")
+    shared.destroy()
     words_table, pairs_table = (counted.where(F.col("length") == n).select("bucket", "keys", "counts") for n in (1, 2))
-    answers = look_up(scored.where("keys is not null and odds is null").select("bucket", "keys", "rows"), words_table, 1)
-    if least_pair > 1 or least_word > 1:
-        asked = scored.where("odds is not null").select("bucket", "keys", "rows", "odds", "words")
-        if least_word > 1:
-            asks = scored.where("asks is not null").select("bucket", "asks")
-            asked = asked.unionByName(look_up_words(asks, words_table, buckets, mixture))
-        answers = answers.unionByName(look_up(asked, pairs_table, 2))
-    local = scored.where("row is not null").select("row", "id", "held_out", "n_tokens", "known", "logs", "gain")
+    answers = answer_in_turns(
+        stages, scored, words_table, pairs_table if least_pair > 1 or least_word > 1 else None, buckets, mixture)
+    stages.drop("counts")
+    local = scored.where(F.col("turn") == WHOLE).select("row", "id", "held_out", "n_tokens", "known", "logs", "gain")
     whole = local.join(by_row(answers), "row", "left").fillna(0, ["more_known", "more_logs", "more_gain"])
     size = F.col("n_tokens") * float(np.log10(mixture.tokens + mixture.kinds + 1))
     return whole.select(

@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from bidscore.llm.language_model import score_texts
 from bidscore.llm.severity import SeverityModel, severity, severity_model
 from bidscore.llm.similar_sets import similar_components
 from bidscore.llm.source_mixing import mix_sources
+from bidscore.storage import Stages
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, shard string"
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "ter", "un") for b in ("so", "ra", "ve", "d", "po", "x")]
@@ -194,6 +196,17 @@ def test_scores_know_every_word_and_bigram(docs, monkeypatch, filter_bytes, freq
     assert {row.doc_id: row.score for row in rows} == pytest.approx(expected, **near)
 
 
+def test_language_model_keeps_only_what_its_scores_read(docs, monkeypatch):
+    made = []
+    monkeypatch.setattr(language_model, "Stages", lambda *args: made.append(Stages(*args)) or made[0])
+    monkeypatch.setattr(language_model, "FILTER_BYTES", 8)
+    monkeypatch.setattr(language_model, "BUCKET_BYTES", 10_000)
+    scores = score_texts(docs, F.lit(False))
+    assert "counts" not in made[0].written
+    assert [p.name for p in Path(made[0].written["scored"].removeprefix("file:")).glob("turn=*")] == ["turn=-1"]
+    assert scores.count() == docs.count()
+
+
 def test_junk_is_far_from_every_language(spark):
     rows = [(i, "en", prose(i, 300)) for i in range(40)] + [(40, None, "#### 0101 %%% " * 100), (41, "en", None)]
     table = spark.createDataFrame(rows, "doc_id long, lang string, text string")
