@@ -21,10 +21,12 @@ from pyspark.ml.feature import CountVectorizer, OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidscore.storage import materialize
+from bidscore.storage import Stages, materialize
 
 MAX_LABELLED = 20_000
 MAX_WORDS = 1 << 16
+#: Tasks that share the sample in the fit. In every pass each task makes a gradient as long as the vocabulary.
+FIT_TASKS = 4
 GRADES = 3
 #: Expected grade from which a text is taken for toxic.
 TOXIC_FROM = 0.5
@@ -79,17 +81,21 @@ def with_grades(sample: DataFrame, grades: int = GRADES) -> DataFrame:
 
 def fit_severity(graded: DataFrame, grades: int = GRADES, penalty: float = 0.001) -> SeverityModel:
     """Fit on (words, grade). Without both harmless and graded texts, the model has no words and expects grade 0."""
-    steps = graded.select("words", F.explode(F.sequence(F.lit(1), F.lit(grades))).alias("step"),
-                          "grade").withColumn("label", (F.col("grade") >= F.col("step")).cast("double"))
-    if steps.select("label").distinct().count() < 2:
+    least, most = graded.agg(F.min("grade"), F.max("grade")).first()
+    if not most or least >= grades:
         return SeverityModel({}, [-700.0] * grades)
     counter = CountVectorizer(inputCol="words", outputCol="text", vocabSize=MAX_WORDS, minDF=3, binary=True)
     vocabulary = counter.fit(graded)
+    stages = Stages(graded.sparkSession, "severity")
+    # Words become numbers once for each text, not again for every step and pass.
+    texts = stages.write("texts", vocabulary.transform(graded).select("text", "grade"))
+    steps = texts.select("text", F.explode(F.sequence(F.lit(1), F.lit(grades))).alias("step"),
+                         "grade").withColumn("label", (F.col("grade") >= F.col("step")).cast("double"))
     one_hot = OneHotEncoder(inputCol="step", outputCol="at", dropLast=False).fit(steps)
-    rows = VectorAssembler(inputCols=["text", "at"], outputCol="features").transform(
-        one_hot.transform(vocabulary.transform(steps)))
+    rows = VectorAssembler(inputCols=["text", "at"], outputCol="features").transform(one_hot.transform(steps))
     fitted = LogisticRegression(regParam=penalty, elasticNetParam=1.0, fitIntercept=False, maxIter=60).fit(
-        rows.select("features", "label"))
+        rows.select("features", "label").coalesce(FIT_TASKS))
+    stages.drop("texts")
     found = fitted.coefficients.toArray()
     words = vocabulary.vocabulary
     # The encoder also has a place for step 0, which never occurs.
