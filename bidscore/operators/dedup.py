dedup_requests: shuffle only the requests whose id may repeat

Symptom: dedup_requests sent every request with all its columns through a shuffle, five times the size of the table's files.
Evidence: Over 1,500,000 requests it shuffled 187 MB, though fewer than one request in a hundred is a repeat. The two stages around that shuffle took 49 of 62 CPU seconds.
Fix: Ids that occur more than once are found first, from the id column alone, and marked in a broadcast table of fixed size. Requests outside the marks are written straight from the scan; only the others are shuffled and compared.
Effect: at 1 GB of input CPU 332 -> 369 s, shuffle 1.88 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.90 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 134 MB; at 6 GB of input CPU 1413 -> 1216 s, shuffle 11.36 -> 1.56 GB, spill 8.65 -> 0.00 GB, read 3.62 -> 5.50 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 1208 -> 638 MB; with hot keys, at 1 GB of input CPU 352 -> 338 s, shuffle 1.80 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.89 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 134 MB.

@@ -3,6 +3,10 @@
 The kept row is the first by event time (nulls last), then bid floor (nulls
 last). Planned as a window over request_id; Spark places a per-partition group
 limit before the shuffle, so copies are dropped map-side where possible.
+
+Most requests of a stored log arrive once and need no comparison.
+``split_by_repeats`` tells them from the rest by their ids alone, so only the
+rest has to be shuffled with all its columns.
 """
 
 from __future__ import annotations
@@ -13,6 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ORDER = ("timestamp", "bidfloor")
+#: Rows of the table that marks repeated keys, and slots in each. It has a few MB at most, whatever the number of keys.
+MARK_ROWS = 1 << 17
+MARK_SLOTS = 64
 
 
 def preference(order: Sequence[str | Column] = DEFAULT_ORDER) -> list[Column]:
@@ -28,3 +35,19 @@ def first_per_key(df: DataFrame, key: str = "request_id", order: Sequence[str |
 def dedup_requests(df: DataFrame) -> DataFrame:
     """One row per request_id, columns unchanged."""
     return first_per_key(df, "request_id", DEFAULT_ORDER)
+
+
+def split_by_repeats(df: DataFrame, key: str = "request_id") -> tuple[DataFrame, DataFrame]:
+    """(single, others): rows whose key occurs once in ``df``, and all rows whose key may occur again.
+
+    Every key has a slot, and rows in the slot of a repeated key count as
+    ``others``. With very many repeated keys, few slots stay free and most rows are
+    ``others``. ``df`` is read three times, once for its keys only.
+    """
+    slot = F.pmod(F.xxhash64(key), F.lit(MARK_ROWS * MARK_SLOTS))
+    row, bit = F.floor(slot / MARK_SLOTS), (slot % MARK_SLOTS).cast("int")
+    repeated = df.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    marks = F.broadcast(repeated.select(row.alias("_row"), bit.alias("_bit")).groupBy("_row").agg(
+        F.expr("bit_or(shiftleft(1L, _bit))").alias("_marks")))
+    marked = (row == F.col("_row")) & (F.getbit("_marks", bit) == 1)
+    return df.join(marks, marked, "left_anti"), df.join(marks, marked, "left_semi")

@@ -160,7 +160,8 @@ def write_deduplicated(requests: DataFrame, output_dir: str) -> dict[str, int]:
     """Deduplicate into ``output_dir/rows``; write the input, kept and removed
     row counts to ``output_dir/report`` and return them."""
     spark = requests.sparkSession
-    D.dedup_requests(requests).write.mode("overwrite").parquet(f"{output_dir}/rows")
+    single, others = D.split_by_repeats(requests)
+    single.unionByName(D.dedup_requests(others)).write.mode("overwrite").parquet(f"{output_dir}/rows")
     total = requests.count()
     kept = spark.read.parquet(f"{output_dir}/rows").count()
     report = {"input_rows": total, "kept_rows": kept, "removed_rows": total - kept}

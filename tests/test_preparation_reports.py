@@ -92,3 +92,24 @@ def test_dedup_reports_removed_rows(spark, odd_dir, tmp_path):
     total = spark.read.parquet(f"{odd_dir}/bid_requests.parquet").count()
     assert report["kept_rows"] == kept and report["input_rows"] == total
     assert report["removed_rows"] == total - kept > 0
+
+
+def test_only_requests_that_may_repeat_are_compared(spark):
+    from bidscore.operators.dedup import dedup_requests, split_by_repeats
+    ddl = "request_id bigint, timestamp bigint, bidfloor double, os string"
+    once = [(i, None if i % 3 else i, float(i), None) for i in range(500)]
+    again = [(1000, 5, None, "a"), (1000, 5, 1.0, "b"), (1000, None, 0.1, "c"), (None, 7, 1.0, "d"), (None, 6, 1.0, "e")]
+    rows = spark.createDataFrame(once + again + [(2000, 1, 1.0, "f")] * 300, ddl)
+    single, others = split_by_repeats(rows)
+    assert single.columns == others.columns == rows.columns
+    assert others.count() <= 310
+    got = single.unionByName(dedup_requests(others))
+    assert sorted(got.collect(), key=str) == sorted(dedup_requests(rows).collect(), key=str)
+    assert [split.count() for split in split_by_repeats(rows.limit(0))] == [0, 0]
+
+
+def test_requests_with_their_own_id_are_not_shuffled(spark, odd_dir):
+    from bidscore.operators.dedup import split_by_repeats
+    single, _ = split_by_repeats(spark.read.parquet(f"{odd_dir}/bid_requests.parquet"))
+    plan = single._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Window" not in plan and "SortMergeJoin" not in plan
