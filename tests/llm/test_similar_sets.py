@@ -2,7 +2,16 @@
 
 import numpy as np
 
-from bidscore.llm.similar_sets import COUNT_SLOTS, count_slot, likely, parity_sketch, signatures
+from bidscore.llm.similar_sets import (
+    COUNT_SLOTS,
+    best_partners,
+    count_slot,
+    likely,
+    parity_sketch,
+    signatures,
+    unsettled,
+)
+from bidscore.storage import Stages
 from corpus_pipeline import drop_near_copies
 
 
@@ -39,6 +48,25 @@ def test_sketches_tell_large_unlike_sets_apart(spark):
     assert found[0].apart <= len(np.setxor1d(sets[0], sets[1]))
 
 
+def test_sizes_rule_pairs_out_before_sketches_are_joined(spark):
+    nodes = spark.createDataFrame([], "node long, size long, sketch array<long>")
+    partners = best_partners(spark.createDataFrame([], "a long, b long"), nodes)
+    plan = partners._jdf.queryExecution().analyzed().toString()
+    # Plans name the last step first: the joins of the sketches come after a comparison of sizes.
+    assert plan[:plan.rindex("greatest(")].count("Join Inner") == 2
+
+
+def test_signatures_within_one_component_need_no_second_look(spark):
+    shared = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (2, 3), (3, 1), (3, 4), (3, 3)], "signature long, node long")
+    named = [spark.createDataFrame(rows, "node long, component long") for rows in (
+        [(1, 1), (2, 1), (3, 3), (4, 4)], [(1, 1), (2, 1), (3, 1), (4, 4)])]
+    stages = Stages(spark, "test_unsettled")
+    first = unsettled(shared, named[0], stages, "first")
+    assert {tuple(row) for row in first.select("signature", "low").collect()} == {(2, 1), (3, 1)}
+    again, anew = (unsettled(rows, named[1], stages, name) for rows, name in ((first, "again"), (shared, "anew")))
+    assert sorted(again.collect()) == sorted(anew.collect()) and again.count() == 3
+
+
 def test_near_copies_are_dropped_without_a_shuffle_of_the_texts(spark):
     # Texts made up for the test; ids are repeated and missing on purpose.
     first, second = (" ".join(f"{name}{i}" for i in range(40)) for name in ("first", "second"))
